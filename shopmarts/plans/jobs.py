@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmarts.plans import ledger_jobs as lg
 from shopmarts.plans import marketing_jobs as mk
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -35,4 +36,14 @@ JOBS: dict[str, Job] = {
     "marketing_mart_conserved": mk.marketing_mart_conserved,
     "mart_conservation_check": mk.mart_conservation_check,
     "build_calendar": mk.build_calendar,
+    "current_order_lines": lg.current_order_lines,
+    "movements": lg.movements,
+    "expanded_lines": lg.expanded_lines,
+    "line_revenue_proration": lg.line_revenue_proration,
+    "orphan_order_lines": lg.orphan_order_lines,
+    "partial_shipments": lg.partial_shipments,
+    "item_ledger": lg.item_ledger,
+    "published_ledger": lg.published_ledger,
+    "ledger_key_collisions": lg.ledger_key_collisions,
+    "refresh_ledger": lg.refresh_ledger,
 }
