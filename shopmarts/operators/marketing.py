@@ -133,7 +133,7 @@ def attributed_orders(orders: DataFrame, store_groups: DataFrame,
                 money.net_order_value().alias("grand_total"),
                 text.source_medium().alias("source_medium"),
                 order_channel(coupon_patterns, source_rules).alias("source"),
-                "customer_id")
+                "customer_id", F.col("created_at").alias("created_ts"))
     )
 
 

@@ -24,7 +24,7 @@ attributed AS (
     WHEN o.utm_source || ' / ' || o.utm_medium LIKE 'flocktory / %' THEN 'Флоктори'
     WHEN o.utm_source || ' / ' || o.utm_medium LIKE 'cl-base / email' THEN 'Email'
     ELSE 'Остальное' END AS source,
-         o.customer_id
+         o.customer_id, o.created_at AS created_ts
   FROM cur_orders o LEFT JOIN store_groups g ON trim(o.store_name) = g.store_name
   WHERE g.store_group_nm != 'Other' AND o.project != 'luxe')
-SELECT * EXCLUDE (customer_id) FROM attributed
+SELECT * EXCLUDE (customer_id, created_ts) FROM attributed

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmarts.plans import ledger_jobs as lg
 from shopmarts.plans import marketing_jobs as mk
+from shopmarts.plans import reports as rp
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +47,26 @@ JOBS: dict[str, Job] = {
     "published_ledger": lg.published_ledger,
     "ledger_key_collisions": lg.ledger_key_collisions,
     "refresh_ledger": lg.refresh_ledger,
+    "channel_roi": rp.channel_roi,
+    "conversion_by_channel": rp.conversion_by_channel,
+    "daily_channel_summary": rp.daily_channel_summary,
+    "monthly_store_pnl": rp.monthly_store_pnl,
+    "return_rate_by_sku": rp.return_rate_by_sku,
+    "top_skus_by_margin": rp.top_skus_by_margin,
+    "shipment_lag": rp.shipment_lag,
+    "delivery_lag": rp.delivery_lag,
+    "unshipped_backlog": rp.unshipped_backlog,
+    "margin_by_manufacturer": rp.margin_by_manufacturer,
+    "repeat_customers": rp.repeat_customers,
+    "coupon_usage": rp.coupon_usage,
+    "order_status_transitions": rp.order_status_transitions,
+    "spend_restatements": rp.spend_restatements,
+    "commission_rebooking": rp.commission_rebooking,
+    "unclassified_sources": rp.unclassified_sources,
+    "order_revenue_reconciliation": rp.order_revenue_reconciliation,
+    "first_order_channel": rp.first_order_channel,
+    "customer_ledger_value": rp.customer_ledger_value,
+    "approx_distinct_customers": rp.approx_distinct_customers,
+    "approx_order_value_quantiles": rp.approx_order_value_quantiles,
+    "approx_top_skus": rp.approx_top_skus,
 }
