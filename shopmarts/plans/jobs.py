@@ -10,8 +10,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmarts.plans import chains as ch
 from shopmarts.plans import ledger_jobs as lg
+from shopmarts.plans import models as ml
 from shopmarts.plans import marketing_jobs as mk
+from shopmarts.plans import quality as qa
 from shopmarts.plans import reports as rp
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,4 +72,8 @@ JOBS: dict[str, Job] = {
     "approx_distinct_customers": rp.approx_distinct_customers,
     "approx_order_value_quantiles": rp.approx_order_value_quantiles,
     "approx_top_skus": rp.approx_top_skus,
+    "validate_sources": qa.validate_sources,
+    "related_order_chains": ch.related_order_chains,
+    "return_risk_model": ml.return_risk_model,
+    "daily_orders_forecast": ml.daily_orders_forecast,
 }
