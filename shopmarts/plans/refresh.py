@@ -47,7 +47,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Empty a table; does nothing when it does not exist."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"TRUNCATE TABLE {name}")
+        # An empty overwrite also works for external tables, where TRUNCATE is refused.
+        schema = spark.table(name).schema
+        spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
 
 
 def insert_select(df: DataFrame, name: str) -> None:

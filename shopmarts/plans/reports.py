@@ -254,12 +254,22 @@ def customer_ledger_value(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("order_created_at").alias("last_order")))
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per store and order month (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float | None = None) -> DataFrame:
+    """Distinct customers per trimmed store and order month.
+
+    By default the count is exact: customers are first de-duplicated per
+    store-month (map-side, so the shuffle carries each customer-month once)
+    and then counted, which meets any error bound, including on tiny groups
+    where a sketch can be off by one. With ``rsd`` set, HyperLogLog++ sketches
+    of that relative error are used instead, for very large group counts.
+    """
     orders = M.current_orders(sources(spark, data_dir)["shop_orders"]).where(
         F.col("customer_id") != GUEST_CUSTOMER)
-    return (orders.groupBy(text.trimmed("store_name").alias("store_name"), yearmonth("created_at").alias("yearmonth"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers")))
+    keys = [text.trimmed("store_name").alias("store_name"), yearmonth("created_at").alias("yearmonth")]
+    if rsd is not None:
+        return orders.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+    per_customer = orders.select(*keys, "customer_id").distinct()
+    return per_customer.groupBy("store_name", "yearmonth").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
