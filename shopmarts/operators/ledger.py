@@ -123,19 +123,18 @@ def expand_lines(lines: DataFrame, moves: DataFrame, offset_hours: int = R.LEDGE
             .otherwise(F.lit(OTHER)))
     sign = F.when(kind == SHIPMENT, 1).when(kind == RETURN, -1).otherwise(0)
     move_id = F.when(~matched | (F.col("__m_id") == 0), F.lit("")).otherwise(F.col("__m_id").cast("string"))
-    return (joined
-            .withColumn("shipment_type", kind)
-            .withColumn("shipment_item_id", move_id)
-            .withColumn("movement_qty", F.col("__m_qty"))
-            .withColumn("qty", F.when(~matched, F.col("qty_ordered")).otherwise(F.col("__m_qty")))
-            .withColumn("shipped_qty", F.when(~matched, F.lit(0)).otherwise(F.col("__m_qty") * sign))
-            .withColumn("unit_cost", F.col("cost"))
-            .withColumn("cost", F.when(F.col("shipment_type") == RETURN, -F.col("cost"))
-                        .otherwise(F.col("cost")).cast(MONEY))
-            .withColumn("order_created_at", local_date("created_at", offset_hours))
-            .withColumn("shipment_created_at",
-                        F.when(matched, local_date("__m_created", offset_hours)))
-            .drop("__m_project", "__m_item", "__m_id", "__m_type", "__m_qty", "__m_created", "__m_matched"))
+    # One projection: every derived column is computed from the joined row directly.
+    return joined.select(
+        *[F.col(c) for c in lines.columns if c != "cost"],
+        kind.alias("shipment_type"),
+        move_id.alias("shipment_item_id"),
+        F.col("__m_qty").alias("movement_qty"),
+        F.when(~matched, F.col("qty_ordered")).otherwise(F.col("__m_qty")).alias("qty"),
+        F.when(~matched, F.lit(0)).otherwise(F.col("__m_qty") * sign).alias("shipped_qty"),
+        F.col("cost").alias("unit_cost"),
+        F.when(kind == RETURN, -F.col("cost")).otherwise(F.col("cost")).cast(MONEY).alias("cost"),
+        local_date("created_at", offset_hours).alias("order_created_at"),
+        F.when(matched, local_date("__m_created", offset_hours)).alias("shipment_created_at"))
 
 
 def prorate(expanded: DataFrame) -> DataFrame:
@@ -161,13 +160,14 @@ def prorate(expanded: DataFrame) -> DataFrame:
                   .otherwise(F.col("row_total_with_discount")))
     total_cost = (F.col("cost") * F.col("qty")).cast(MONEY)
     no_margin = ((kind == SHIPMENT) & (s == 0)) | ((kind == RETURN) & (r == 0))
-    return (expanded
-            .withColumn("row_total", row_total.cast(MONEY))
-            .withColumn("row_total_with_discount", discounted.cast(MONEY))
-            .withColumn("grand_total", F.col("row_total_with_discount"))
-            .withColumn("total_cost", total_cost)
-            .withColumn("margin_rub", F.when(no_margin, zero)
-                        .otherwise(F.col("grand_total") - F.col("total_cost")).cast(MONEY)))
+    discounted = discounted.cast(MONEY)
+    return expanded.withColumns({
+        "row_total": row_total.cast(MONEY),
+        "row_total_with_discount": discounted,
+        "grand_total": discounted,
+        "total_cost": total_cost,
+        "margin_rub": F.when(no_margin, zero).otherwise(discounted - total_cost).cast(MONEY),
+    })
 
 
 def keep_one_per_ledger_key(rows: DataFrame) -> DataFrame:
@@ -198,12 +198,12 @@ def attach_order(items: DataFrame, orders: DataFrame) -> DataFrame:
                       F.trim(F.col("store_name")).alias("__o_store"), "delivery_date")
     joined = items.join(o, (F.col("project") == F.col("__o_project")) & (F.col("order_id") == F.col("__o_id")),
                         "inner")
-    return (joined
-            .withColumn("real_cost", F.col("total_cost"))
-            .withColumn("fifo_cost", F.col("total_cost"))
-            .withColumn("invoice_method", F.col("payment_method"))
-            .withColumn("store_name", F.col("__o_store"))
-            .drop("__o_project", "__o_id", "__o_store"))
+    return joined.withColumns({
+        "real_cost": F.col("total_cost"),
+        "fifo_cost": F.col("total_cost"),
+        "invoice_method": F.col("payment_method"),
+        "store_name": F.col("__o_store"),
+    }).drop("__o_project", "__o_id", "__o_store")
 
 
 def ledger_rows(lines: DataFrame, moves: DataFrame, orders: DataFrame, calendar: DataFrame,

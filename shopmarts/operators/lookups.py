@@ -17,10 +17,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_checked: dict[tuple[int, int, int], bool] = {}
+
+
+def is_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows. The answer is remembered for the
+    session per logical plan (``semanticHash``), so a dimension used by
+    several lookups, or by repeated runs in one session, is counted once.
+    """
+    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
 def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` as is."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if is_small(dim, max_rows) else dim
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "left",

@@ -26,7 +26,8 @@ def scale_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="shopmarts-tests-")
-    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=work)
+    session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=work,
+                            extra={"spark.sql.debug.maxToStringFields": "1000"})
     yield session
     session.stop()
 

@@ -120,12 +120,16 @@ def test_plans_stay_in_the_jvm_and_broadcast_dimensions(spark, name):
         assert "BroadcastHashJoin" in plan
 
 
-def test_scans_prune_columns_and_push_filters(spark):
-    df = jobs.JOBS["daily_orders"](spark, scale_dir("sf0.001"))
+def _scans(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "shop_orders" in line]
-    assert scan and all("tags_order" not in line for line in scan)
-    lines = jobs.JOBS["partial_shipments"](spark, scale_dir("sf0.001"))
-    scan = [line for line in lines._jdf.queryExecution().executedPlan().toString().splitlines()
-            if "FileScan parquet" in line]
-    assert scan and all("name:" not in line for line in scan)
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+def test_scans_prune_columns_and_push_filters(spark):
+    data_dir = scale_dir("sf0.001")
+    scans = _scans(jobs.JOBS["delivery_lag"](spark, data_dir))
+    assert scans and all("tags_order" not in s and "coupon_code" not in s for s in scans)
+    scans = _scans(jobs.JOBS["partial_shipments"](spark, data_dir))
+    assert scans and all(" name#" not in s and "manufacturer" not in s for s in scans)
+    scans = _scans(jobs.JOBS["per_click_cost"](spark, data_dir))
+    assert any("PushedFilters" in s and "source_medium" in s for s in scans)
