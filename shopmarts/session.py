@@ -26,10 +26,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shopmarts",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "shopmarts",
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (adaptive execution on, UI off)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings the jobs are tuned for (adaptive execution on, UI off).
+
+    ``master=None`` leaves the master to ``spark-submit`` or the environment.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
