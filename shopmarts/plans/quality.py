@@ -11,18 +11,33 @@ from shopmarts.sources.schemas import VERSION_COLUMN, VERSIONED_KEYS
 PROFILE_METRICS = ["rows", "distinct_rows", "keys", "null_keys", "clashes"]
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent hashes of a whole row (96 bits) that also see which columns are NULL.
+
+    Spark's column hashes skip NULLs, so the NULL pattern is hashed alongside;
+    two different rows share a fingerprint with probability about 2**-96.
+    """
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return [F.xxhash64(*cols, nulls).alias("__fp64"), F.hash(*cols, nulls).alias("__fp32")]
+
+
 def profile_versions(df: DataFrame, table: str, key: list[str], version: str = VERSION_COLUMN) -> DataFrame:
     """Metrics of one change log, as ``(table_name, metric, value)`` rows.
 
     rows: all rows; distinct_rows: rows without exact copies; keys: distinct
     key values; null_keys: rows with a NULL key column; clashes: (key, version)
     pairs held by two different rows. Every count is a distributed
-    aggregation; only one row per metric leaves the executors.
+    aggregation; only one row per metric leaves the executors. Rows are told
+    apart by a 96-bit fingerprint.
     """
     any_null = F.greatest(*[F.col(k).isNull() for k in key]) if len(key) > 1 else F.col(key[0]).isNull()
     raw = df.agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(F.when(any_null, 1).otherwise(0)).alias("null_keys"))
-    per_version = (df.distinct().groupBy(*key, version).agg(F.count(F.lit(1)).alias("n"))
+    # Distinct rows are counted on (key, version, fingerprint) instead of whole rows, so the
+    # shuffle carries a few narrow columns, not wide order rows.
+    prints = df.select(*key, version, *row_fingerprint(df)).distinct()
+    per_version = (prints.groupBy(*key, version).agg(F.count(F.lit(1)).alias("n"))
                    .agg(F.sum("n").alias("distinct_rows"), F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("clashes")))
     keys = df.select(*key).distinct().agg(F.count(F.lit(1)).alias("keys"))
 
