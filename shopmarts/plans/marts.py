@@ -160,6 +160,20 @@ def attach_costs_conserved(facts: DataFrame, costs: DataFrame) -> DataFrame:
     return attached, cost_only
 
 
+def attach_costs(facts: DataFrame, costs: DataFrame, calendar: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
+    """Attach cost rows to classified facts in one of the two modes (see the functions above).
+
+    In ``conserve`` mode, cost-only rows get their calendar columns from ``calendar``.
+    """
+    if mode == AS_WRITTEN:
+        return attach_costs_as_written(facts, costs)
+    if mode == CONSERVE:
+        attached, cost_only = attach_costs_conserved(facts, costs)
+        cost_only = with_date_parts(cost_only, calendar, "date", labels=MART_CALENDAR)
+        return attached.unionByName(cost_only.select(*attached.columns))
+    raise ValueError(f"unknown cost mode {mode!r}")
+
+
 def marketing_mart(inputs: MarketingInputs, as_of: dt.date, mode: str = AS_WRITTEN) -> DataFrame:
     """The daily marketing mart.
 
@@ -167,16 +181,7 @@ def marketing_mart(inputs: MarketingInputs, as_of: dt.date, mode: str = AS_WRITT
     several cost rows match; costs without a session row are lost);
     ``mode='conserve'`` attaches each summed cost once and keeps unmatched costs.
     """
-    facts = classified_facts(inputs)
-    costs = inputs.channel_costs(as_of)
-    if mode == AS_WRITTEN:
-        rows = attach_costs_as_written(facts, costs)
-    elif mode == CONSERVE:
-        attached, cost_only = attach_costs_conserved(facts, costs)
-        cost_only = with_date_parts(cost_only, inputs.date_parts, "date", labels=MART_CALENDAR)
-        rows = attached.unionByName(cost_only.select(*attached.columns))
-    else:
-        raise ValueError(f"unknown cost mode {mode!r}")
+    rows = attach_costs(classified_facts(inputs), inputs.channel_costs(as_of), inputs.date_parts, mode)
     viewed = M.store_view_projects(rows, inputs.group_views, inputs.store_views, group_col="short_store_name")
     return viewed.withColumnRenamed("view_name", "store_name_filter").select(*MART_COLUMNS)
 

@@ -63,17 +63,28 @@ def keyed_rows(df: DataFrame, key: Sequence[str], order_by: str | Sequence[str])
     return latest_by_key(df, key, order_by)
 
 
+def keyed_write(df: DataFrame, path: str, key: Sequence[str], order_by: str | Sequence[str],
+                schema: T.StructType | None = None) -> None:
+    """Write one row per unique key (highest ``order_by``) to a new Parquet folder."""
+    rows = keyed_rows(df, key, order_by)
+    (conform(rows, schema) if schema is not None else rows).write.mode("errorifexists").parquet(path)
+
+
 def full_refresh(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, root: str,
-                 partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> str:
+                 partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
+                 key: Sequence[str] = (), order_by: str | Sequence[str] = ()) -> str:
     """Replace the whole contents of table ``name`` with ``df``; returns the new folder.
 
-    ``df`` must already hold one row per key. Rows are conformed to
+    With ``key``, rows are first reduced to one per key (highest ``order_by``);
+    otherwise ``df`` must already hold one row per key. Rows are conformed to
     ``schema``, written to a new folder under ``root`` (sorted within files by
     ``sort_by`` so Parquet statistics prune reads by key), and the table is
     created there or repointed to it. Nothing changes for readers until the
     write has succeeded.
     """
     location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    if key:
+        df = keyed_rows(df, key, order_by)
     out = conform(df, schema)
     # No repartition by the partition columns: one hot month would land in one
     # task. Each task writes its share of every partition, sorted for pruning.

@@ -133,3 +133,16 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert scans and all(" name#" not in s and "manufacturer" not in s for s in scans)
     scans = _scans(jobs.JOBS["per_click_cost"](spark, data_dir))
     assert any("PushedFilters" in s and "source_medium" in s for s in scans)
+
+
+def test_keyed_write_and_keyed_refresh_leave_one_row_per_key(spark):
+    data_dir, root = scale_dir("odd"), tempfile.mkdtemp(prefix="keyed-")
+    orders = Sources(spark, data_dir)["shop_orders"]
+    keys = orders.select("project", "entity_id").distinct().count()
+    refresh.keyed_write(orders, f"{root}/orders", ["project", "entity_id"], "version")
+    written = spark.read.parquet(f"{root}/orders")
+    assert written.count() == keys
+    assert _same(written, jobs.JOBS["current_orders"](spark, data_dir))
+    loc = refresh.full_refresh(spark, orders, "orders_t", orders.schema, root,
+                               key=["project", "entity_id"], order_by="version")
+    assert spark.read.parquet(loc).count() == keys
