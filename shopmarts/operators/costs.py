@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from shopmarts import rulesets as R
 from shopmarts.functions import money, rules
-from shopmarts.functions.dates import date_lit, local_date, yearmonth
+from shopmarts.functions.dates import date_lit, yearmonth
 from shopmarts.operators.lookups import broadcast_if_small
 from shopmarts.operators.versions import latest_by_key
 from shopmarts.sources.schemas import VERSIONED_KEYS
 
-COST_COLUMNS = ["store_name", "date", "clicks", "cost"]
-CHANNEL_COST_COLUMNS = ["source", *COST_COLUMNS]
 COST_TYPE = "decimal(28,2)"
 
 
@@ -124,6 +122,3 @@ def channel_costs(spend: DataFrame, commission_daily: DataFrame, coupon_cost: Da
         out = out.unionByName(p)
     return out
 
-
-def cost_match_key(source_col: str = "source"):
-    return F.lower(F.col(source_col))

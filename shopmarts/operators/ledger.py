@@ -28,12 +28,6 @@ SHIPMENT_TYPE_CODE, RETURN_TYPE_CODE = 0, 1
 
 MOVEMENT_COLUMNS = ["project", "order_item_id", "shipment_item_id", "type", "qty", "created_at"]
 
-LINE_ATTRIBUTES = [
-    "attribute_set", "business_group", "is_gift", "item_rule_ids", "manufacturer", "name",
-    "order_id", "parent_group_product_sku", "price", "product_id", "qty_returned", "qty_shipped",
-    "retail_price", "related_order_increment_id", "sku", "special_price",
-]
-
 ORDER_ATTRIBUTES = [
     "city", "complete_date", "country_id", "coupon_code", "customer_group", "customer_id",
     "ext_type", "last_order_id", "partner_id", "payment_method", "region", "rule_ids",
