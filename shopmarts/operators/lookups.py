@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest dimension, in rows, that is broadcast to every executor (a few MB for these tables).
+MAX_BROADCAST_ROWS = 200_000
 
 
 _checked: dict[tuple[int, int, int], bool] = {}

@@ -1,8 +1,10 @@
 """Scanning the shop's source tables.
 
-Sources are Parquet files or catalog tables. Reads always apply the declared
-schema, so a drifted file fails loudly instead of silently changing types, and
-Spark prunes columns and pushes filters into the Parquet scan.
+Sources are Parquet files or catalog tables. Reads apply the declared schema,
+so every job sees the declared types without a schema-inference pass, and
+Spark prunes columns and pushes filters into the Parquet scan. A file whose
+column has an incompatible type fails the read; a column missing from a file
+reads as NULL, which the source validation job reports for key columns.
 """
 
 from __future__ import annotations
