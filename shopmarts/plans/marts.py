@@ -25,6 +25,7 @@ from shopmarts.operators import costs as C
 from shopmarts.operators import ledger as L
 from shopmarts.operators import marketing as M
 from shopmarts.operators.calendar import LABELS, with_date_parts
+from shopmarts.operators.lookups import broadcast_if_small
 
 MART_CALENDAR = [*LABELS, "days_in_month"]
 MART_COLUMNS = [*M.FACT_COLUMNS, *MART_CALENDAR, "utm_source", "utm_medium", "source",
@@ -118,46 +119,54 @@ def attach_costs_as_written(facts: DataFrame, costs: DataFrame) -> DataFrame:
             .drop("__c_store", "__c_source", "__c_date", "__c_clicks", "__c_cost"))
 
 
-def attach_costs_conserved(facts: DataFrame, costs: DataFrame) -> DataFrame:
+def attach_costs_conserved(facts: DataFrame, costs: DataFrame, calendar: DataFrame) -> DataFrame:
     """Attach each cost exactly once and keep costs that match no session row.
 
     Costs are summed per (store group, channel ignoring case, day). Each sum
     goes to the session row with the smallest ``source_medium`` on that key;
-    other session rows get NULL, order rows 0. Unmatched sums become cost-only
-    rows. Totals of orders, sessions, clicks and cost equal their sources.
+    other session rows get NULL, order rows 0. A sum without such a session row
+    becomes a cost-only row (no store, no source/medium, zero measures, its
+    channel label). Totals of orders, sessions, clicks and cost equal their
+    sources.
+
+    Plan: one window over the facts, partitioned by the cost key, marks the
+    taking session row; one full outer join on the same key then yields both
+    the attached rows and the cost-only rows, so the facts are shuffled once.
     """
     sums = (costs.groupBy(F.col("store_name").alias("__c_store"), F.lower("source").alias("__c_source"),
                           F.col("date").alias("__c_date"))
             .agg(F.min("source").alias("__c_label"), F.sum("clicks").alias("__c_clicks"),
                  F.sum("cost").alias("__c_cost")))
     session = F.col("store_name").isNull()
-    first_session = Window.partitionBy("short_store_name", F.lower(F.col("source")), "date") \
-        .orderBy(F.col("source_medium").asc_nulls_last())
-    # Rank session rows only; order rows never take cost.
-    sessions = facts.where(session).withColumn("__rank", F.row_number().over(first_session))
-    orders_part = facts.where(~session).withColumn("__rank", F.lit(None).cast("int"))
-    ranked = orders_part.unionByName(sessions)
-    attached = (ranked.join(sums, _cost_key_matches() & (F.col("__rank") == 1), "left")
-                .withColumn("clicks", F.when(session, F.col("__c_clicks")).otherwise(F.lit(0).cast("long")))
-                .withColumn("cost", F.when(session, F.col("__c_cost")).otherwise(F.lit(0).cast(C.COST_TYPE)))
-                .drop("__rank", "__c_store", "__c_source", "__c_date", "__c_label", "__c_clicks", "__c_cost"))
-    takers = sessions.where(F.col("__rank") == 1).select(
-        F.col("short_store_name").alias("__t_store"), F.lower(F.col("source")).alias("__t_source"),
-        F.col("date").alias("__t_date"))
-    lost = sums.join(takers, (F.col("__c_store") == F.col("__t_store"))
-                     & (F.col("__c_source") == F.col("__t_source"))
-                     & (F.col("__c_date") == F.col("__t_date")), "left_anti")
+    # Session rows sort first in their key, smallest source_medium first.
+    w = (Window.partitionBy("short_store_name", F.lower(F.col("source")), "date")
+         .orderBy(F.col("store_name").isNotNull(), F.col("source_medium").asc_nulls_last()))
+    ranked = facts.withColumn("__taker", session & (F.row_number().over(w) == 1)).withColumn("__fact", F.lit(True))
+    joined = ranked.join(sums, _cost_key_matches() & F.col("__taker"), "full")
+    is_fact = F.col("__fact").isNotNull()
     zero_l, zero_m = F.lit(0).cast("long"), F.lit(0).cast("decimal(28,2)")
-    cost_only = lost.select(
-        F.lit(None).cast("string").alias("store_name"), F.col("__c_date").alias("date"),
-        F.lit(None).cast("string").alias("source_medium"),
-        zero_l.alias("orders"), zero_l.alias("orders_shipped"), zero_m.alias("grand_total"),
-        zero_m.alias("grand_total_shipped"), *[zero_l.alias(m) for m in M.TRAFFIC_MEASURES],
-        F.col("__c_store").alias("short_store_name"),
-        F.lit(None).cast("string").alias("utm_source"), F.lit(None).cast("string").alias("utm_medium"),
-        F.col("__c_label").alias("source"), F.col("__c_clicks").alias("clicks"),
-        F.col("__c_cost").alias("cost"))
-    return attached, cost_only
+    null_s = F.lit(None).cast("string")
+
+    def fact_or(col: str, cost_only):
+        return F.when(is_fact, F.col(col)).otherwise(cost_only).alias(col)
+
+    cal = calendar.select(F.col("date").alias("__k_date"), *[F.col(c).alias(f"__k_{c}") for c in MART_CALENDAR])
+    out = joined.select(
+        fact_or("store_name", null_s), fact_or("date", F.col("__c_date")), fact_or("source_medium", null_s),
+        *[fact_or(m, zero_l) for m in ["orders", "orders_shipped"]],
+        *[fact_or(m, zero_m) for m in ["grand_total", "grand_total_shipped"]],
+        *[fact_or(m, zero_l) for m in M.TRAFFIC_MEASURES],
+        fact_or("short_store_name", F.col("__c_store")),
+        *[F.col(c) for c in MART_CALENDAR],
+        fact_or("utm_source", null_s), fact_or("utm_medium", null_s), fact_or("source", F.col("__c_label")),
+        F.when(~is_fact | session, F.col("__c_clicks")).otherwise(zero_l).alias("clicks"),
+        F.when(~is_fact | session, F.col("__c_cost")).otherwise(zero_m).alias("cost"),
+        is_fact.alias("__fact"))
+    # Calendar columns of cost-only rows come from a broadcast lookup of their day.
+    with_cal = out.join(broadcast_if_small(cal), (~F.col("__fact")) & (F.col("date") == F.col("__k_date")), "left")
+    return with_cal.select(
+        *M.FACT_COLUMNS, *[F.coalesce(F.col(c), F.col(f"__k_{c}")).alias(c) for c in MART_CALENDAR],
+        "utm_source", "utm_medium", "source", "clicks", "cost")
 
 
 def attach_costs(facts: DataFrame, costs: DataFrame, calendar: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
@@ -168,9 +177,7 @@ def attach_costs(facts: DataFrame, costs: DataFrame, calendar: DataFrame, mode:
     if mode == AS_WRITTEN:
         return attach_costs_as_written(facts, costs)
     if mode == CONSERVE:
-        attached, cost_only = attach_costs_conserved(facts, costs)
-        cost_only = with_date_parts(cost_only, calendar, "date", labels=MART_CALENDAR)
-        return attached.unionByName(cost_only.select(*attached.columns))
+        return attach_costs_conserved(facts, costs, calendar)
     raise ValueError(f"unknown cost mode {mode!r}")
 
 

@@ -77,3 +77,9 @@ def test_replayed_epoch_changes_nothing(spark):
     sink(second, 1)
     sink(second, 1)            # a replay of the same epoch after a stop
     assert_same_rows(sink.result(), reference_sql("daily_orders"), data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(SJ.BATCH_EQUIVALENT))
+def test_stream_job_equals_batch_on_odd_rows(spark, name):
+    data_dir = scale_dir("odd")
+    assert_same_rows(getattr(SJ, name)(spark, data_dir), reference_sql(SJ.BATCH_EQUIVALENT[name]), data_dir)

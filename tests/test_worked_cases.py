@@ -144,7 +144,15 @@ def _facts(spark):
     schema = ("store_name string, date date, source_medium string, orders long, orders_shipped long, "
               "grand_total decimal(28,2), grand_total_shipped decimal(28,2), sessions long, users long, "
               "new_users long, pageviews long, session_duration long, short_store_name string")
-    return spark.createDataFrame(rows, schema).withColumn("source", M.traffic_channel())
+    facts = spark.createDataFrame(rows, schema)
+    for c in marts.MART_CALENDAR:
+        facts = facts.withColumn(c, F.lit(None).cast("int" if c == "days_in_month" else "string"))
+    return facts.select("*", text.split_source().alias("utm_source"), text.split_medium().alias("utm_medium"),
+                        M.traffic_channel().alias("source"))
+
+
+def _calendar(spark):
+    return build_calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
 
 
 def _costs(spark, rows):
@@ -158,19 +166,22 @@ def test_cost_attachment_modes(spark):
     assert len(written) == 4
     assert sum(r.cost for r in written) == D("65.00") and sum(r.orders for r in written) == 4
     assert sum(r.sessions for r in written) == 14
-    attached, extra = marts.attach_costs_conserved(_facts(spark), costs)
-    rows = attached.collect()
-    assert len(rows) == 2 and extra.count() == 0
+    rows = marts.attach_costs_conserved(_facts(spark), costs, _calendar(spark)).collect()
+    assert len(rows) == 2
     assert sum((r.cost or 0) for r in rows) == D("65.00") and sum(r.orders for r in rows) == 2
+    assert sum((r.clicks or 0) for r in rows) == 4 and sum(r.sessions for r in rows) == 7
 
 
 def test_cost_without_session_row(spark):
     costs = _costs(spark, [("Google Ads", "G", dt.date(2024, 1, 5), 3, D("50.00"))])
     written = marts.attach_costs_as_written(_facts(spark), costs).collect()
     assert sum((r.cost or 0) for r in written) == 0
-    attached, extra = marts.attach_costs_conserved(_facts(spark), costs)
-    extra_rows = extra.collect()
-    assert len(extra_rows) == 1 and extra_rows[0].cost == D("50.00") and extra_rows[0].source == "Google Ads"
+    rows = marts.attach_costs_conserved(_facts(spark), costs, _calendar(spark)).collect()
+    extra_rows = [r for r in rows if r.store_name is None and r.source_medium is None]
+    assert len(rows) == 3 and len(extra_rows) == 1
+    extra = extra_rows[0]
+    assert (extra.cost, extra.clicks, extra.source, extra.short_store_name) == (D("50.00"), 3, "Google Ads", "G")
+    assert (extra.orders, extra.sessions, extra.yearmonth, extra.days_in_month) == (0, 0, "202401", 31)
 
 
 def test_one_row_per_ledger_key_prefers_later_return(spark):
