@@ -116,7 +116,8 @@ def channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost rows the mart loses because no session row has their store group, day and channel."""
     inputs = marketing_inputs(sources(spark, data_dir))
-    sessions = (inputs.stacked_facts().where(F.col("store_name").isNull())
+    # Session rows are exactly the current traffic rows, so the order side of the facts is not built.
+    sessions = (M.session_fact_rows(inputs.traffic)
                 .select(F.col("short_store_name").alias("__s_store"), F.col("date").alias("__s_date"),
                         F.lower(M.traffic_channel()).alias("__s_source"))
                 .distinct())
