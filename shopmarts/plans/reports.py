@@ -1,7 +1,9 @@
 """BI reports over the marts, the published ledger and the sources.
 
 Each takes ``(spark, data_dir)`` and returns a lazy DataFrame. Reports over the
-ledger read the rows a refresh publishes (one per ledger key). Aggregations
+ledger read the rows a refresh publishes (one per ledger key); pass
+``ledger=spark.table("item_ledger")`` to run them over the published table
+instead of rebuilding it (``mart=`` likewise for the marketing mart). Aggregations
 are declared with ``groupBy``/``agg`` so Spark combines map-side before each
 shuffle; a hot product or store only adds partial sums, never a whole group.
 """
@@ -29,6 +31,11 @@ def _ratio(num, den):
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def _ledger(spark: SparkSession, data_dir: str, ledger: DataFrame | None) -> DataFrame:
+    """The given ledger (e.g. the published table), or the rows a refresh would publish."""
+    return ledger if ledger is not None else published_ledger(spark, data_dir)
+
+
 def _revenue_statuses():
     return ~F.col("status").isin(*R.EXCLUDED_STATUSES)
 
@@ -65,9 +72,10 @@ def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("conversion", _ratio(F.col("orders"), F.col("sessions"))))
 
 
-def daily_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per store view, project and channel, read off the marketing mart."""
-    mart = marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE)
+def daily_channel_summary(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
+    """Daily totals per store view, project and channel, read off the marketing mart (or a stored copy)."""
+    if mart is None:
+        mart = marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE)
     return (mart.groupBy("store_name_filter", "project", "date", "source")
             .agg(F.sum("orders").alias("orders"), F.sum("grand_total").alias("grand_total"),
                  F.sum("sessions").alias("sessions"), F.sum("clicks").alias("clicks"),
@@ -75,9 +83,9 @@ def daily_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("cost_per_order", _ratio(F.col("cost"), F.col("orders"))))
 
 
-def monthly_store_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_store_pnl(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Monthly revenue, cost and margin per store from the published ledger."""
-    return (published_ledger(spark, data_dir)
+    return (_ledger(spark, data_dir, ledger)
             .groupBy("store_name", "order_yearmonth")
             .agg(F.countDistinct("order_item_id").alias("lines"),
                  F.sum("shipped_qty").cast("long").alias("shipped_units"),
@@ -85,10 +93,10 @@ def monthly_store_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("margin_rub").alias("margin")))
 
 
-def return_rate_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rate_by_sku(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Share of shipped units that come back, per product."""
     kind = F.col("shipment_type")
-    return (published_ledger(spark, data_dir)
+    return (_ledger(spark, data_dir, ledger)
             .where(kind.isin("shipment", "rma"))
             .groupBy("sku")
             .agg(F.sum(F.when(kind == "shipment", 1).otherwise(0)).alias("__shipments"),
@@ -98,22 +106,22 @@ def return_rate_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("sku", "shipped", "returned", _ratio(F.col("returned"), F.col("shipped")).alias("return_rate")))
 
 
-def top_skus_by_margin(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_skus_by_margin(spark: SparkSession, data_dir: str, top: int = 10, ledger: DataFrame | None = None) -> DataFrame:
     """The products with the highest summed margin per store and month (ranks 1 to ``top``)."""
-    per_sku = (published_ledger(spark, data_dir)
+    per_sku = (_ledger(spark, data_dir, ledger)
                .groupBy("store_name", "order_yearmonth", "sku").agg(F.sum("margin_rub").alias("margin")))
     w = Window.partitionBy("store_name", "order_yearmonth").orderBy(F.col("margin").desc(), F.col("sku"))
     return (per_sku.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("store_name", "order_yearmonth", "rank", "sku", "margin"))
 
 
-def shipment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_lag(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Days from order to shipment per store and order month (mean, max, lower median).
 
     The lower median uses ``percentile_disc``, whose buffer is a count per
     distinct lag value, so a large store-month costs memory by distinct lags only.
     """
-    lags = (published_ledger(spark, data_dir).where(F.col("shipment_type") == "shipment")
+    lags = (_ledger(spark, data_dir, ledger).where(F.col("shipment_type") == "shipment")
             .select("store_name", "order_yearmonth",
                     F.datediff("shipment_created_at", "order_created_at").alias("lag")))
     return (lags.groupBy("store_name", "order_yearmonth")
@@ -134,9 +142,9 @@ def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag")))
 
 
-def unshipped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def unshipped_backlog(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Open order lines not yet shipped, per store and order status."""
-    return (published_ledger(spark, data_dir)
+    return (_ledger(spark, data_dir, ledger)
             .where((F.col("shipment_type") == "w/o shipment")
                    & ~F.col("status").isin("canceled", "closed", "complete"))
             .groupBy("store_name", "status")
@@ -144,9 +152,9 @@ def unshipped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("row_total").alias("value"), F.min("order_created_at").alias("oldest")))
 
 
-def margin_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_by_manufacturer(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Yearly revenue, cost and margin per manufacturer."""
-    return (published_ledger(spark, data_dir)
+    return (_ledger(spark, data_dir, ledger)
             .groupBy("manufacturer", "order_year")
             .agg(F.sum("grand_total").alias("revenue"), F.sum("total_cost").alias("cost"),
                  F.sum("margin_rub").alias("margin"))
@@ -245,9 +253,9 @@ def first_order_channel(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_customers")))
 
 
-def customer_ledger_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ledger_value(spark: SparkSession, data_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Lifetime revenue and margin per customer from the published ledger."""
-    return (published_ledger(spark, data_dir).where(F.col("customer_id") != GUEST_CUSTOMER)
+    return (_ledger(spark, data_dir, ledger).where(F.col("customer_id") != GUEST_CUSTOMER)
             .groupBy("project", "customer_id")
             .agg(F.countDistinct("last_order_id").alias("orders"), F.sum("grand_total").alias("revenue"),
                  F.sum("margin_rub").alias("margin"), F.min("order_created_at").alias("first_order"),
@@ -282,13 +290,13 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: i
                     F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99")))
 
 
-def approx_top_skus(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def approx_top_skus(spark: SparkSession, data_dir: str, top: int = 20, ledger: DataFrame | None = None) -> DataFrame:
     """Best-selling products by shipped units per month.
 
     Units are summed exactly with map-side combining (a hot product adds one
     partial sum per task), so the ranking is exact, well within the allowed error.
     """
-    units = (published_ledger(spark, data_dir).where(F.col("shipment_type") == "shipment")
+    units = (_ledger(spark, data_dir, ledger).where(F.col("shipment_type") == "shipment")
              .groupBy("order_yearmonth", "sku").agg(F.sum("qty").cast("long").alias("units")))
     w = Window.partitionBy("order_yearmonth").orderBy(F.col("units").desc(), F.col("sku"))
     return (units.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

@@ -146,3 +146,13 @@ def test_keyed_write_and_keyed_refresh_leave_one_row_per_key(spark):
     loc = refresh.full_refresh(spark, orders, "orders_t", orders.schema, root,
                                key=["project", "entity_id"], order_by="version")
     assert spark.read.parquet(loc).count() == keys
+
+
+def test_ledger_reports_run_over_the_published_table(spark):
+    data_dir = scale_dir("sf0.001")
+    from shopmarts.plans import ledger_jobs
+
+    stored = ledger_jobs.refresh_ledger(spark, data_dir)
+    for name in ["monthly_store_pnl", "return_rate_by_sku", "top_skus_by_margin", "shipment_lag",
+                 "unshipped_backlog", "margin_by_manufacturer", "customer_ledger_value", "approx_top_skus"]:
+        assert _same(getattr(reports, name)(spark, data_dir, ledger=stored), jobs.JOBS[name](spark, data_dir)), name
