@@ -23,6 +23,7 @@ from shopmarts.functions.dates import date_lit, local_date
 from shopmarts.operators import ledger as L
 from shopmarts.operators import marketing as M
 from shopmarts.plans.context import RUN_DATE, sources
+from shopmarts.session import checkpoint_root
 
 CATEGORICAL = ["project", "store_group", "source", "customer_group", "payment_method", "shipping_type",
                "attribute_set", "manufacturer"]
@@ -92,6 +93,7 @@ def score_return_risk(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return risk of every open line (not shipped, order still open), learnt from shipped lines."""
+    checkpoint_root(spark)  # the features are checkpointed to the shared work folder
     features = line_features(spark, data_dir).checkpoint()
     model = fit_return_risk(features)
     open_lines = features.where((F.col("shipped") == 0) & ~F.col("status").isin(*OPEN_STATUSES_EXCLUDED))

@@ -66,3 +66,41 @@ def test_refresh_publishes_the_published_ledger(spark):
     data_dir = scale_dir("sf0.001")
     assert_same_rows(ledger_jobs.refresh_ledger(spark, data_dir), reference_sql("published_ledger"), data_dir)
     assert _same(jobs.JOBS["refresh_ledger"](spark, data_dir), ledger_jobs.published_ledger(spark, data_dir))
+
+
+def test_full_shipments_conserve_line_value_within_a_cent_each(spark):
+    from shopmarts.plans import ledger_jobs
+
+    per_line = (ledger_jobs._expanded(spark, scale_dir("sf0.01"))
+                .where((F.col("shipment_type") == "shipment") & (F.col("qty_returned") == 0))
+                .groupBy("project", "order_item_id")
+                .agg(F.sum("movement_qty").alias("moved"), F.count(F.lit(1)).alias("n"),
+                     F.sum("row_total").alias("gross"), F.sum("grand_total").alias("net"),
+                     F.first("qty_shipped").alias("shipped")))
+    lines = ledger_jobs.current_order_lines(spark, scale_dir("sf0.01")).select(
+        "project", "order_item_id", F.col("row_total").alias("line_gross"),
+        F.col("row_total_with_discount").alias("line_net"))
+    # Lines whose shipments add up to the shipped quantity: the parts must add up to the whole.
+    full = per_line.where((F.col("moved") == F.col("shipped")) & (F.col("shipped") > 0)).join(
+        lines, ["project", "order_item_id"])
+    assert full.count() > 100
+    drift = full.where((F.col("line_gross") - F.col("gross") < 0) | (F.col("line_gross") - F.col("gross") >= F.col("n") * 0.01)
+                       | (F.col("line_net") - F.col("net") < 0) | (F.col("line_net") - F.col("net") >= F.col("n") * 0.01))
+    assert drift.where(F.col("line_gross") >= 0).count() == 0
+
+
+def test_cent_allocation_matches_exact_decimals(spark):
+    import random
+
+    from shopmarts.functions import money
+
+    rnd = random.Random(17)
+    # Made-up amounts, including negatives, zero and odd cents.
+    cases = [(Decimal(rnd.randint(-10**9, 10**9)) / 100, rnd.randint(0, 60), rnd.randint(1, 60)) for _ in range(3000)]
+    cases += [(Decimal("100.00"), 1, 3), (Decimal("-45.00"), 1, 3), (Decimal("0.01"), 1, 2), (Decimal("-0.01"), 1, 2)]
+    df = spark.createDataFrame(cases, "amount decimal(18,2), m int, s int")
+    got = df.select(money.allocate(F.col("amount"), F.col("m"), F.col("s")).alias("v")).collect()
+    for (amount, m, s), row in zip(cases, got):
+        cents = int(amount * 100) * m
+        q = abs(cents) // s * (1 if cents >= 0 else -1)
+        assert row.v == Decimal(q) / 100, (amount, m, s, row.v)
