@@ -111,8 +111,15 @@ def daily_group_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def daily_group_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per store group and day from current traffic rows."""
+    traffic = M.current_traffic(sources(spark, data_dir)["traffic_daily"])
+    return traffic.groupBy(F.col("store_name").alias("store_group"), "date").agg(F.sum("sessions").alias("sessions"))
+
+
 def forecast_daily_orders(daily: DataFrame, cutoff: dt.date, horizon_days: int = 28,
-                          profile_weeks: int = 12, level_days: int = 28) -> DataFrame:
+                          profile_weeks: int = 12, level_days: int = 28, value: str = "orders",
+                          out: str = "forecast_orders") -> DataFrame:
     """Seasonal forecast per store group for the ``horizon_days`` from ``cutoff``.
 
     forecast(day) = recent level x weekday factor, where the level is the mean
@@ -124,20 +131,31 @@ def forecast_daily_orders(daily: DataFrame, cutoff: dt.date, horizon_days: int =
     profile_start = cutoff - dt.timedelta(days=7 * profile_weeks)
     level_start = cutoff - dt.timedelta(days=level_days)
     hist = daily.where((F.col("date") >= date_lit(profile_start)) & (F.col("date") < date_lit(cutoff)))
-    weekday_means = [F.sum(F.when(F.weekday("date") == k, F.col("orders")).otherwise(0)) / F.lit(float(profile_weeks))
+    weekday_means = [F.sum(F.when(F.weekday("date") == k, F.col(value)).otherwise(0)) / F.lit(float(profile_weeks))
                      for k in range(7)]
     per_group = (hist.groupBy("store_group")
-                 .agg((F.sum("orders") / F.lit(7.0 * profile_weeks)).alias("profile_mean"),
-                      (F.sum(F.when(F.col("date") >= date_lit(level_start), F.col("orders")).otherwise(0))
+                 .agg((F.sum(value) / F.lit(7.0 * profile_weeks)).alias("profile_mean"),
+                      (F.sum(F.when(F.col("date") >= date_lit(level_start), F.col(value)).otherwise(0))
                        / F.lit(float(level_days))).alias("level"),
                       F.array(*weekday_means).alias("weekday_means")))
     horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + dt.timedelta(days=horizon_days - 1)))
     days = per_group.select("*", F.explode(horizon).alias("date"))
     factor = F.when(F.col("profile_mean") > 0,
                     F.element_at("weekday_means", F.weekday("date") + 1) / F.col("profile_mean")).otherwise(1.0)
-    return days.select("store_group", "date", (F.col("level") * factor).alias("forecast_orders"))
+    return days.select("store_group", "date", (F.col("level") * factor).alias(out))
 
 
 def daily_orders_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
-    """Daily order forecast per store group for the four weeks after the run date."""
-    return forecast_daily_orders(daily_group_orders(spark, data_dir), RUN_DATE, horizon_days)
+    """Daily orders and sessions forecast per store group for the four weeks after the run date.
+
+    Orders and sessions are forecast by the same weekday-seasonal method;
+    ``forecast_conversion`` is their ratio (NULL without sessions). A group
+    with history on only one side gets NULL on the other.
+    """
+    orders = forecast_daily_orders(daily_group_orders(spark, data_dir), RUN_DATE, horizon_days)
+    sessions = forecast_daily_orders(daily_group_sessions(spark, data_dir), RUN_DATE, horizon_days,
+                                     value="sessions", out="forecast_sessions")
+    both = orders.join(sessions, ["store_group", "date"], "full")
+    return both.select("store_group", "date", "forecast_orders", "forecast_sessions",
+                       F.when(F.col("forecast_sessions") > 0, F.col("forecast_orders") / F.col("forecast_sessions"))
+                       .alias("forecast_conversion"))

@@ -75,3 +75,13 @@ def test_forecast_backtest_on_extract(spark):
     assert fc.where(F.col("forecast_orders") < 0).count() == 0
     assert fc.groupBy("store_group", "date").count().where("count > 1").count() == 0
     assert 0.5 * total_actual <= total_fc <= 1.5 * total_actual
+
+
+def test_forecast_job_covers_every_group_and_day(spark):
+    fc = models.daily_orders_forecast(spark, scale_dir("sf0.01"))
+    rows = fc.collect()
+    assert rows and all(r.forecast_orders is None or r.forecast_orders >= 0 for r in rows)
+    assert fc.groupBy("store_group", "date").count().where("count > 1").count() == 0
+    per_group = fc.groupBy("store_group").count().collect()
+    assert all(r["count"] == 28 for r in per_group)
+    assert fc.where(F.col("forecast_sessions").isNotNull()).count() > 0
