@@ -136,7 +136,7 @@ def attach_costs_conserved(facts: DataFrame, costs: DataFrame, calendar: DataFra
     sums = (costs.groupBy(F.col("store_name").alias("__c_store"), F.lower("source").alias("__c_source"),
                           F.col("date").alias("__c_date"))
             .agg(F.min("source").alias("__c_label"), F.sum("clicks").alias("__c_clicks"),
-                 F.sum("cost").alias("__c_cost")))
+                 F.sum("cost").cast(C.COST_TYPE).alias("__c_cost")))
     session = F.col("store_name").isNull()
     # Session rows sort first in their key, smallest source_medium first.
     w = (Window.partitionBy("short_store_name", F.lower(F.col("source")), "date")

@@ -77,9 +77,9 @@ def daily_channel_summary(spark: SparkSession, data_dir: str, mart: DataFrame |
     if mart is None:
         mart = marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE)
     return (mart.groupBy("store_name_filter", "project", "date", "source")
-            .agg(F.sum("orders").alias("orders"), F.sum("grand_total").alias("grand_total"),
+            .agg(F.sum("orders").alias("orders"), F.sum("grand_total").cast("decimal(28,2)").alias("grand_total"),
                  F.sum("sessions").alias("sessions"), F.sum("clicks").alias("clicks"),
-                 F.sum("cost").alias("cost"))
+                 F.sum("cost").cast("decimal(28,2)").alias("cost"))
             .withColumn("cost_per_order", _ratio(F.col("cost"), F.col("orders"))))
 
 

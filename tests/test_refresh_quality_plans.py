@@ -156,3 +156,15 @@ def test_ledger_reports_run_over_the_published_table(spark):
     for name in ["monthly_store_pnl", "return_rate_by_sku", "top_skus_by_margin", "shipment_lag",
                  "unshipped_backlog", "margin_by_manufacturer", "customer_ledger_value", "approx_top_skus"]:
         assert _same(getattr(reports, name)(spark, data_dir, ledger=stored), jobs.JOBS[name](spark, data_dir)), name
+
+
+@pytest.mark.parametrize("name,columns", [
+    ("marketing_mart", ["grand_total", "grand_total_shipped", "cost"]),
+    ("marketing_mart_conserved", ["grand_total", "grand_total_shipped", "cost"]),
+    ("daily_channel_summary", ["grand_total", "cost"]),
+    ("channel_costs", ["cost"]),
+    ("monthly_store_pnl", ["revenue", "cost", "margin"]),
+])
+def test_summed_money_keeps_its_declared_precision(spark, name, columns):
+    schema = jobs.JOBS[name](spark, scale_dir("sf0.001")).schema
+    assert all(schema[c].dataType.simpleString() == "decimal(28,2)" for c in columns)
