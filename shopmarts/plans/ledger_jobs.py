@@ -82,13 +82,15 @@ def ledger_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("rows") >= 2))
 
 
-def refresh_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = (),
+                   table: str = LEDGER_TABLE) -> DataFrame:
     """Rebuild the ledger and publish it as the keyed table ``item_ledger``; returns its contents.
 
     The new contents go to a fresh folder under the session's shared work
-    folder; the table is repointed only after the write succeeded.
+    folder; the table is repointed only after the write succeeded. At large
+    sizes pass ``partition_by=("order_yearmonth",)`` so BI reads prune by month.
     """
     rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), RUN_DATE, one_per_key=True)
-    refresh.full_refresh(spark, rows, LEDGER_TABLE, L.LEDGER_SCHEMA, f"{checkpoint_root(spark)}/published",
-                         sort_by=["project", "store_name", "order_item_id"])
-    return spark.table(LEDGER_TABLE)
+    refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, f"{checkpoint_root(spark)}/published",
+                         partition_by=partition_by, sort_by=["project", "store_name", "order_item_id"])
+    return spark.table(table)

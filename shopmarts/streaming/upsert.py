@@ -30,7 +30,7 @@ DONE_MARKER = "_epoch_done"
 
 
 def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a key, stable across runs and engines versions of Spark."""
+    """Hash bucket of a key (xxhash64, stable across runs and Spark versions)."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 

@@ -168,3 +168,16 @@ def test_ledger_reports_run_over_the_published_table(spark):
 def test_summed_money_keeps_its_declared_precision(spark, name, columns):
     schema = jobs.JOBS[name](spark, scale_dir("sf0.001")).schema
     assert all(schema[c].dataType.simpleString() == "decimal(28,2)" for c in columns)
+
+
+def test_partitioned_refresh_is_repeatable(spark):
+    from shopmarts.plans import ledger_jobs
+
+    data_dir = scale_dir("sf0.001")
+    first = ledger_jobs.refresh_ledger(spark, data_dir, partition_by=("order_yearmonth",), table="ledger_by_month")
+    expected = ledger_jobs.published_ledger(spark, data_dir)
+    assert _same(first.select(*expected.columns), expected)
+    again = ledger_jobs.refresh_ledger(spark, data_dir, partition_by=("order_yearmonth",), table="ledger_by_month")
+    assert _same(again.select(*expected.columns), expected)
+    plan = again.where(F.col("order_yearmonth") == "202406")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_yearmonth" in plan
