@@ -44,12 +44,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def truncate_table(spark: SparkSession, name: str) -> None:
-    """Empty a table; does nothing when it does not exist."""
+def truncate_table(spark: SparkSession, name: str, root: str) -> None:
+    """Empty a table by pointing it at a new empty folder under ``root``; nothing is deleted.
+
+    Does nothing when the table does not exist. The previous files stay for
+    the storage's retention policy, as after a refresh.
+    """
     if spark.catalog.tableExists(name):
-        # An empty overwrite also works for external tables, where TRUNCATE is refused.
-        schema = spark.table(name).schema
-        spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
+        location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+        spark.createDataFrame([], spark.table(name).schema).write.mode("errorifexists").parquet(location)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {name}")
 
 
 def insert_select(df: DataFrame, name: str) -> None:

@@ -7,15 +7,17 @@ never read or written.
 
 Exactly-once: for micro-batch ``epoch`` the new contents of every touched
 bucket are first computed from the previous state and written to a staging
-folder named by the epoch, and a marker is written last. Only then are the
-buckets replaced. If the job stops anywhere in between, Structured Streaming
-replays the same epoch on restart: a complete staging folder is re-applied
-as is (replacement is idempotent), an incomplete one is recomputed from the
-state, which the replacement step has not touched yet.
+folder of the epoch's attempt, and a marker naming the attempt is written
+last. Only then are the buckets replaced. If the job stops anywhere in
+between, Structured Streaming replays the same epoch on restart: a completed
+attempt is re-applied as is (replacement is idempotent); otherwise a new
+attempt recomputes from the state, which the replacement step has not
+touched yet.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -87,19 +89,32 @@ class BucketedTable:
 
 
 class EpochStage:
-    """Staging folders of one micro-batch and the marker that says they are complete."""
+    """Staging folders of one micro-batch and the marker naming its completed attempt.
+
+    Every attempt writes to a folder of its own, and the marker written last
+    names the attempt that completed, so a replay never overwrites or deletes
+    anything: it either reuses the completed attempt or starts a new one.
+    """
 
     def __init__(self, spark: SparkSession, root: str, epoch: int):
         self.spark, self.root = spark, f"{root}/epoch={epoch}"
+        self.attempt = self._completed_attempt() or uuid.uuid4().hex
+
+    def _completed_attempt(self) -> str | None:
+        if not _exists(self.spark, f"{self.root}/{DONE_MARKER}"):
+            return None
+        row = self.spark.read.parquet(f"{self.root}/{DONE_MARKER}").first()
+        return row["attempt"] if row else None
 
     def part(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/attempt={self.attempt}/{name}"
 
     def complete(self) -> bool:
-        return _exists(self.spark, self.part(DONE_MARKER))
+        return self._completed_attempt() == self.attempt
 
     def mark_complete(self) -> None:
-        self.spark.range(1).write.mode("overwrite").parquet(self.part(DONE_MARKER))
+        marker = self.spark.createDataFrame([(self.attempt,)], "attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{DONE_MARKER}")
 
 
 class LatestRowSink:
@@ -125,7 +140,7 @@ class LatestRowSink:
                 return
             merged = latest_by_key(self.table.read(touched).unionByName(incoming), self.table.key + [BUCKET],
                                    self.version)
-            merged.write.mode("overwrite").parquet(stage.part("table"))
+            merged.write.mode("errorifexists").parquet(stage.part("table"))
             stage.mark_complete()
         self.table.replace_buckets(spark.read.parquet(stage.part("table")))
 
@@ -174,7 +189,7 @@ class RetractingAggregateSink:
                 return
             before = self.state.read(touched)
             merged = latest_by_key(before.unionByName(incoming), key + [BUCKET], self.version)
-            merged.write.mode("overwrite").parquet(stage.part("state"))
+            merged.write.mode("errorifexists").parquet(stage.part("state"))
             merged = spark.read.parquet(stage.part("state"))
             # Keys whose current row changed: withdraw the old row, add the new one.
             joined = before.alias("b").join(merged.alias("m"), key, "full")
@@ -192,7 +207,7 @@ class RetractingAggregateSink:
                        .groupBy(*self.group_key, BUCKET)
                        .agg(*[F.sum(m).cast(self.result_table.schema[m].dataType).alias(m)
                               for m in self.measures]))
-            updated.write.mode("overwrite").parquet(stage.part("result"))
+            updated.write.mode("errorifexists").parquet(stage.part("result"))
             stage.mark_complete()
         self.state.replace_buckets(spark.read.parquet(stage.part("state")))
         if _exists(spark, stage.part("result")):

@@ -53,12 +53,14 @@ def test_full_refresh_is_repeatable_and_safe(spark):
 def test_insert_and_truncate(spark):
     root = tempfile.mkdtemp(prefix="table-")
     refresh.create_table(spark, "ledger_i", LEDGER_SCHEMA, f"{root}/ledger_i")
-    refresh.truncate_table(spark, "ledger_i")
+    refresh.truncate_table(spark, "ledger_i", root)
     refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i")
     assert spark.table("ledger_i").count() > 0
-    refresh.truncate_table(spark, "ledger_i")
+    refresh.truncate_table(spark, "ledger_i", root)
     assert spark.table("ledger_i").count() == 0
-    refresh.truncate_table(spark, "no_such_table")
+    refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i")
+    assert spark.table("ledger_i").count() > 0
+    refresh.truncate_table(spark, "no_such_table", root)
 
 
 def test_validate_sources_fails_on_clashing_versions(spark):
