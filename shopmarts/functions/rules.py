@@ -9,6 +9,7 @@ that runs inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -24,17 +25,62 @@ def _as_col(c) -> Column:
 def first_match(value, rules: Sequence[Rule], default: str | None) -> Column:
     """Label of the first ``(pattern, label)`` whose ``LIKE`` pattern matches ``value``.
 
-    Matching is case-sensitive; ``%`` is any text and ``_`` any one character.
-    A NULL value matches nothing and gets ``default``.
+    ``value`` is a column name, a SQL expression or a Column. Matching is
+    case-sensitive; ``%`` is any text and ``_`` any one character. A NULL
+    value matches nothing and gets ``default``.
     """
     return first_match_multi([(value, rules)], default)
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
+def _sql_literal(text: str | None) -> str | None:
+    """A SQL string literal for text without quotes or backslashes (None when escaping is needed)."""
+    if text is None:
+        return "NULL"
+    if "'" in text or "\\" in text:
+        return None
+    return f"'{text}'"
+
+
+def _sql_case(groups: list[tuple[object, Sequence[Rule]]], default: str | None) -> Column | None:
+    """The whole rule list as one SQL ``CASE`` (one call to build, however many rules).
+
+    Values must be given as column names or SQL expressions; returns None when
+    a value is a Column or a pattern or label would need escaping, so the
+    caller builds the same chain from Column calls instead.
+    """
+    branches = []
+    for value, rules in groups:
+        if not isinstance(value, str):
+            return None
+        target = f"`{value}`" if _IDENTIFIER.match(value) else value
+        for pattern, label in rules:
+            p, l = _sql_literal(pattern), _sql_literal(label)
+            if p is None or l is None or pattern is None:
+                return None
+            branches.append(f"WHEN {target} LIKE {p} THEN {l}")
+    fallback = _sql_literal(default)
+    if fallback is None:
+        return None
+    if not branches:
+        return F.expr(fallback)
+    return F.expr(f"CASE {' '.join(branches)} ELSE {fallback} END")
+
+
 def first_match_multi(groups: Iterable[tuple[object, Sequence[Rule]]], default: str | None) -> Column:
-    """Several rule lists over different columns, tried in order as one chain."""
+    """Several rule lists over different values, tried in order as one chain.
+
+    A value is a column name, a SQL expression (string) or a Column.
+    """
+    groups = list(groups)
+    case = _sql_case(groups, default)
+    if case is not None:
+        return case
     expr = None
     for value, rules in groups:
-        col = _as_col(value)
+        col = _as_col(value) if not isinstance(value, str) or _IDENTIFIER.match(value) else F.expr(value)
         for pattern, label in rules:
             cond = col.like(pattern)
             expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))

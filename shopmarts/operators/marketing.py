@@ -106,10 +106,9 @@ def order_channel(coupon_patterns=None, source_rules=None, partner: str = R.COUP
     """Per-order channel: coupon-partner codes outrank ``source / medium`` rules."""
     coupon_patterns = R.COUPON_PARTNER_PATTERNS if coupon_patterns is None else coupon_patterns
     source_rules = R.ORDER_SOURCE_RULES if source_rules is None else source_rules
-    coupon = F.lower(F.col("coupon_code"))
     return rules.first_match_multi(
-        [(coupon, [(p, partner) for p in coupon_patterns]),
-         (text.source_medium(), source_rules)], default)
+        [("lower(`coupon_code`)", [(p, partner) for p in coupon_patterns]),
+         (f"concat(`utm_source`, '{text.SEPARATOR}', `utm_medium`)", source_rules)], default)
 
 
 def attributed_orders(orders: DataFrame, store_groups: DataFrame,
