@@ -211,3 +211,18 @@ def test_generated_calendar_equals_stored_calendar(spark):
     assert built.count() == stored.count()
     assert built.exceptAll(stored.select(*built.columns)).count() == 0
     assert stored.select(*built.columns).exceptAll(built).count() == 0
+
+
+def test_rule_compilers_agree_including_quoted_patterns(spark):
+    from shopmarts.functions import rules
+
+    # Made-up values: one pattern holds a quote, which forces the Column-built chain.
+    values = [("it's / cpc",), ("a_b / email",), ("axb / email",), ("google / cpc",), (None,)]
+    df = spark.createDataFrame(values, "source_medium string")
+    plain = [("a_b / %", "Any one character"), ("google / cpc", "Google Ads"), ("% / email", "Email")]
+    via_sql = [r[0] for r in df.select(rules.first_match("source_medium", plain, "Other")).collect()]
+    via_cols = [r[0] for r in df.select(rules.first_match(F.col("source_medium"), plain, "Other")).collect()]
+    assert via_sql == via_cols == ["Other", "Any one character", "Any one character", "Google Ads", "Other"]
+    escaped = [("it's%", "Quoted"), ("a\\_b / %", "Literal underscore"), ("% / email", "Email")]
+    got = [r[0] for r in df.select(rules.first_match("source_medium", escaped, "Other")).collect()]
+    assert got == ["Quoted", "Literal underscore", "Email", "Other", "Other"]
