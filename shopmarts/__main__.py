@@ -4,6 +4,7 @@
     python -m shopmarts run marketing_mart /data/shop --out /data/marts/marketing_mart
     python -m shopmarts run refresh_ledger /data/shop
     python -m shopmarts run stream_daily_orders /data/shop --show 20
+    python -m shopmarts run item_ledger /data/shop --explain
 
 Without ``--out`` the result is counted (and optionally shown). Set
 ``spark.checkpoint.dir`` to shared storage when running on a cluster; jobs
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding <table>.parquet extracts")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     run.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     run.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
@@ -40,7 +42,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     df = JOBS[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("errorifexists").parquet(args.out)
     elif args.show:
         df.show(args.show, truncate=False)

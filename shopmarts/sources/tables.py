@@ -10,6 +10,7 @@ reads as NULL, which the source validation job reports for key columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmarts.sources.schemas import SCHEMAS
 
@@ -46,3 +47,24 @@ class Sources:
         if name not in self._frames:
             self._frames[name] = scan(self.spark, table_path(self.data_dir, name), SCHEMAS.get(name))
         return self._frames[name]
+
+
+class CatalogSources(Sources):
+    """The shop's source tables as catalog tables of one database, cast to their declared schemas.
+
+    ``CatalogSources(spark, "shop")["shop_orders"]`` reads ``shop.shop_orders``.
+    Usable wherever ``Sources`` is, e.g. ``marketing_inputs(CatalogSources(spark, "shop"))``.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+        self.database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            df = self.spark.table(f"{self.database}.{name}")
+            schema = SCHEMAS.get(name)
+            if schema is not None:
+                df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            self._frames[name] = df
+        return self._frames[name]

@@ -27,7 +27,8 @@ def scale_dir(sf: str) -> str:
 def spark():
     work = tempfile.mkdtemp(prefix="shopmarts-tests-")
     session = build_session(master="local[4]", shuffle_partitions=4, checkpoint_dir=work,
-                            extra={"spark.sql.debug.maxToStringFields": "1000"})
+                            extra={"spark.sql.debug.maxToStringFields": "1000",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="shopmarts-warehouse-")})
     yield session
     session.stop()
 

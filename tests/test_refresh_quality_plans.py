@@ -183,3 +183,33 @@ def test_partitioned_refresh_is_repeatable(spark):
     assert _same(again.select(*expected.columns), expected)
     plan = again.where(F.col("order_yearmonth") == "202406")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_yearmonth" in plan
+
+
+def test_catalog_sources_feed_the_same_marts(spark):
+    from shopmarts.plans.context import marketing_inputs
+    from shopmarts.sources.tables import CatalogSources
+
+    data_dir = scale_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_extract")
+    for name in ["shop_orders", "store_groups", "traffic_daily", "date_parts", "ad_spend",
+                 "affiliate_commissions", "group_views", "store_views"]:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS shop_extract.{name} USING parquet "
+                  f"LOCATION '{os.path.join(data_dir, name + '.parquet')}'")
+    from_catalog = marts.marketing_mart(marketing_inputs(CatalogSources(spark, "shop_extract")), RUN_DATE)
+    assert _same(from_catalog, jobs.JOBS["marketing_mart"](spark, data_dir))
+
+
+def test_validated_refresh_stops_before_writing(spark):
+    from shopmarts.plans import ledger_jobs
+
+    src_dir, data_dir = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="clash-")
+    for name in os.listdir(src_dir):
+        if name != "order_lines.parquet":
+            shutil.copy(os.path.join(src_dir, name), os.path.join(data_dir, name))
+    lines = spark.read.parquet(os.path.join(src_dir, "order_lines.parquet"))
+    # Made-up clash: one line version repeated with a different quantity.
+    lines.unionByName(lines.limit(1).withColumn("qty_ordered", F.lit(999))).write.parquet(
+        os.path.join(data_dir, "order_lines.parquet"))
+    with pytest.raises(Exception, match="source check failed"):
+        ledger_jobs.refresh_ledger(spark, data_dir, table="ledger_validated", validate=True)
+    assert not spark.catalog.tableExists("ledger_validated")
