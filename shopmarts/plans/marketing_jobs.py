@@ -128,7 +128,7 @@ def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily marketing mart with costs attached exactly as originally specified."""
+    """The daily marketing mart, costs attached by a plain left join (the standard mode)."""
     return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE, marts.AS_WRITTEN)
 
 

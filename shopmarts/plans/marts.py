@@ -109,7 +109,7 @@ def attach_costs_as_written(facts: DataFrame, costs: DataFrame) -> DataFrame:
 
     A row with k matching cost rows appears k times; session rows take the
     cost row's clicks and cost, order rows get 0. Costs with no session row
-    are lost. This reproduces the mart exactly as originally specified.
+    are lost. This is the mart's standard mode.
     """
     zero_cost = F.lit(0).cast(C.COST_TYPE)
     session = F.col("store_name").isNull()
