@@ -83,3 +83,47 @@ def test_replayed_epoch_changes_nothing(spark):
 def test_stream_job_equals_batch_on_odd_rows(spark, name):
     data_dir = scale_dir("odd")
     assert_same_rows(getattr(SJ, name)(spark, data_dir), reference_sql(SJ.BATCH_EQUIVALENT[name]), data_dir)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_arrival_converges_to_batch_result(spark, seed):
+    import random
+
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from shopmarts.operators.versions import latest_by_key
+    from shopmarts.streaming.upsert import LatestRowSink, RetractingAggregateSink
+
+    rnd = random.Random(seed)
+    # Made-up change log: keys with several versions, exact copies, late low versions.
+    rows = []
+    for key in range(40):
+        for version in rnd.sample(range(1, 9), rnd.randint(1, 4)):
+            row = (key % 3, key, version, rnd.choice(["a", "b", "c"]), rnd.randint(-5, 20))
+            rows.extend([row] * rnd.randint(1, 2))
+    rnd.shuffle(rows)
+    schema = T.StructType([T.StructField("grp", T.IntegerType()), T.StructField("id", T.IntegerType()),
+                           T.StructField("version", T.LongType()), T.StructField("label", T.StringType()),
+                           T.StructField("amount", T.LongType())])
+    cuts = sorted(rnd.sample(range(1, len(rows)), 3))
+    batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+    work = tempfile.mkdtemp(prefix="random-")
+    latest = LatestRowSink(spark, f"{work}/latest", ["id"], schema, buckets=4)
+    totals_schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("amount", T.LongType()),
+                                  T.StructField("n", T.LongType())])
+    totals = RetractingAggregateSink(
+        spark, f"{work}/totals", ["id"], schema,
+        lambda df: df.where(F.col("amount") >= 0).select("label", "amount", F.lit(1).cast("long").alias("n")),
+        ["label"], totals_schema, count_col="n", buckets=4)
+    for epoch, batch in enumerate(batches):
+        df = spark.createDataFrame(batch, schema)
+        latest(df, epoch)
+        totals(df, epoch)
+    everything = spark.createDataFrame(rows, schema)
+    expected = latest_by_key(everything, ["id"])
+    got = latest.result()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    want = {r.label: (r.amount, r.n) for r in expected.where(F.col("amount") >= 0).groupBy("label")
+            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")).collect()}
+    assert {r.label: (r.amount, r.n) for r in totals.result().collect()} == want
