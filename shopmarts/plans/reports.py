@@ -18,6 +18,7 @@ from shopmarts.functions import money, rules, text
 from shopmarts.functions.dates import local_date, yearmonth
 from shopmarts.operators import costs as C
 from shopmarts.operators import marketing as M
+from shopmarts.operators.sequences import consecutive_pairs
 from shopmarts.plans import marts
 from shopmarts.plans.context import RUN_DATE, marketing_inputs, sources
 from shopmarts.plans.ledger_jobs import item_ledger, published_ledger
@@ -184,15 +185,16 @@ def coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status changes between consecutive versions of each order."""
+    """Status changes between consecutive versions of each order.
+
+    Consecutive versions are paired with range-partitioned slices, so an order
+    with a huge number of versions is spread over several tasks.
+    """
     key = list(VERSIONED_KEYS["shop_orders"])
     versions = sources(spark, data_dir)["shop_orders"].select(*key, "version", "status").distinct()
-    w = Window.partitionBy(*key).orderBy("version", "status")
-    pairs = (versions.withColumn("from_status", F.lag("status").over(w))
-             .withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") > 1))
-    return (pairs.groupBy("from_status", F.col("status").alias("to_status"))
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.countDistinct(*key).alias("orders")))
+    pairs = consecutive_pairs(versions, key, ["version", "status"], "status")
+    return (pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct(*key).alias("orders")))
 
 
 def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

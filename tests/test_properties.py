@@ -104,3 +104,23 @@ def test_cent_allocation_matches_exact_decimals(spark):
         cents = int(amount * 100) * m
         q = abs(cents) // s * (1 if cents >= 0 else -1)
         assert row.v == Decimal(q) / 100, (amount, m, s, row.v)
+
+
+def test_consecutive_pairs_split_a_hot_key_correctly(spark):
+    from shopmarts.operators.sequences import consecutive_pairs
+
+    # Made-up sequence: one hot key with 3000 steps spread over many slices, plus small keys.
+    rows = [("hot", v, f"s{v % 7}") for v in range(3000)] + [(f"k{i}", v, f"s{(i + v) % 3}")
+                                                           for i in range(50) for v in range(3)]
+    df = spark.createDataFrame(rows, "k string, v long, s string")
+    got = consecutive_pairs(df, ["k"], ["v"], "s", slices=16)
+    expected = []
+    by_key = {}
+    for k, v, s in sorted(rows):
+        by_key.setdefault(k, []).append(s)
+    for k, seq in by_key.items():
+        expected += [(k, a, b) for a, b in zip(seq, seq[1:])]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    hot_slices = df.repartitionByRange(16, "k", "v").where(F.col("k") == "hot").select(
+        F.spark_partition_id()).distinct().count()
+    assert hot_slices > 4
