@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import ledger as L
 from shopmarts.plans import marts, refresh
-from shopmarts.plans.context import RUN_DATE, ledger_inputs, sources
+from shopmarts.plans.context import run_date, ledger_inputs, sources
 from shopmarts.session import checkpoint_root
 
 LEDGER_TABLE = "item_ledger"
@@ -64,12 +64,12 @@ def partial_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row in the 79 published columns, before one-per-key reduction."""
-    return marts.item_ledger(ledger_inputs(sources(spark, data_dir)), RUN_DATE)
+    return marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark))
 
 
 def published_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a refresh publishes: one per ledger key, conformed to the declared schema."""
-    rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), RUN_DATE, one_per_key=True)
+    rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark), one_per_key=True)
     return refresh.conform(rows, L.LEDGER_SCHEMA)
 
 
@@ -97,7 +97,7 @@ def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str,
         from shopmarts.plans.quality import validate_sources
 
         validate_sources(spark, data_dir).collect()
-    rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), RUN_DATE, one_per_key=True)
+    rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark), one_per_key=True)
     refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, f"{checkpoint_root(spark)}/published",
                          partition_by=partition_by, sort_by=["project", "store_name", "order_item_id"])
     return spark.table(table)

@@ -14,7 +14,7 @@ from shopmarts.operators import costs as C
 from shopmarts.operators import marketing as M
 from shopmarts.operators.calendar import calendar_from_span
 from shopmarts.plans import marts
-from shopmarts.plans.context import RUN_DATE, marketing_inputs, sources
+from shopmarts.plans.context import run_date, marketing_inputs, sources
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +83,14 @@ def store_view_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliate commission per store group and booking month."""
     commissions = C.current_commissions(sources(spark, data_dir)["affiliate_commissions"])
-    return C.monthly_commission(commissions, RUN_DATE)
+    return C.monthly_commission(commissions, run_date(spark))
 
 
 def commission_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's commission spread evenly over its days before the run date."""
     src = sources(spark, data_dir)
-    monthly = C.monthly_commission(C.current_commissions(src["affiliate_commissions"]), RUN_DATE)
-    return C.spread_daily(monthly, src["date_parts"], RUN_DATE)
+    monthly = C.monthly_commission(C.current_commissions(src["affiliate_commissions"]), run_date(spark))
+    return C.spread_daily(monthly, src["date_parts"], run_date(spark))
 
 
 def coupon_partner_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def reported_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All advertising costs as one set labelled by channel, store group and day."""
-    return marketing_inputs(sources(spark, data_dir)).channel_costs(RUN_DATE)
+    return marketing_inputs(sources(spark, data_dir)).channel_costs(run_date(spark))
 
 
 def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select(F.col("short_store_name").alias("__s_store"), F.col("date").alias("__s_date"),
                         F.lower(M.traffic_channel()).alias("__s_source"))
                 .distinct())
-    costs = inputs.channel_costs(RUN_DATE)
+    costs = inputs.channel_costs(run_date(spark))
     return costs.join(sessions, (F.col("store_name") == F.col("__s_store"))
                       & (F.col("date") == F.col("__s_date"))
                       & (F.lower(F.col("source")) == F.col("__s_source")), "left_anti")
@@ -129,12 +129,12 @@ def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily marketing mart, costs attached by a plain left join (the standard mode)."""
-    return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE, marts.AS_WRITTEN)
+    return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), run_date(spark), marts.AS_WRITTEN)
 
 
 def marketing_mart_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing mart attaching each cost exactly once and keeping unmatched costs."""
-    return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE, marts.CONSERVE)
+    return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), run_date(spark), marts.CONSERVE)
 
 
 CONSERVATION_MEASURES = ["orders", "orders_shipped", "grand_total", "sessions", "users", "pageviews",
@@ -151,8 +151,8 @@ def _measure_totals(df: DataFrame, measures: list[str], out: str) -> DataFrame:
 def mart_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mart's totals drift from its inputs through duplicated and lost rows."""
     inputs = marketing_inputs(sources(spark, data_dir))
-    mart = marts.marketing_mart(inputs, RUN_DATE, marts.AS_WRITTEN)
-    facts, costs = inputs.stacked_facts(), inputs.channel_costs(RUN_DATE)
+    mart = marts.marketing_mart(inputs, run_date(spark), marts.AS_WRITTEN)
+    facts, costs = inputs.stacked_facts(), inputs.channel_costs(run_date(spark))
     source = _measure_totals(facts, CONSERVATION_MEASURES[:-2], "source_total").unionByName(
         _measure_totals(costs, ["clicks", "cost"], "source_total"))
     in_mart = _measure_totals(mart, CONSERVATION_MEASURES, "mart_total")

@@ -22,7 +22,7 @@ from shopmarts.functions import money, text
 from shopmarts.functions.dates import date_lit, local_date
 from shopmarts.operators import ledger as L
 from shopmarts.operators import marketing as M
-from shopmarts.plans.context import RUN_DATE, sources
+from shopmarts.plans.context import run_date, sources
 from shopmarts.session import checkpoint_root
 
 CATEGORICAL = ["project", "store_group", "source", "customer_group", "payment_method", "shipping_type",
@@ -152,8 +152,8 @@ def daily_orders_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     ``forecast_conversion`` is their ratio (NULL without sessions). A group
     with history on only one side gets NULL on the other.
     """
-    orders = forecast_daily_orders(daily_group_orders(spark, data_dir), RUN_DATE, horizon_days)
-    sessions = forecast_daily_orders(daily_group_sessions(spark, data_dir), RUN_DATE, horizon_days,
+    orders = forecast_daily_orders(daily_group_orders(spark, data_dir), run_date(spark), horizon_days)
+    sessions = forecast_daily_orders(daily_group_sessions(spark, data_dir), run_date(spark), horizon_days,
                                      value="sessions", out="forecast_sessions")
     both = orders.join(sessions, ["store_group", "date"], "full")
     return both.select("store_group", "date", "forecast_orders", "forecast_sessions",

@@ -20,7 +20,7 @@ from shopmarts.operators import costs as C
 from shopmarts.operators import marketing as M
 from shopmarts.operators.sequences import consecutive_pairs
 from shopmarts.plans import marts
-from shopmarts.plans.context import RUN_DATE, marketing_inputs, sources
+from shopmarts.plans.context import run_date, marketing_inputs, sources
 from shopmarts.plans.ledger_jobs import item_ledger, published_ledger
 from shopmarts.sources.schemas import VERSIONED_KEYS
 
@@ -48,7 +48,7 @@ def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("store_name", yearmonth("created_at").alias("yearmonth"),
                         F.lower("source").alias("source"))
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("grand_total").alias("revenue")))
-    spend = (inputs.channel_costs(RUN_DATE)
+    spend = (inputs.channel_costs(run_date(spark))
              .groupBy("store_name", yearmonth("date").alias("yearmonth"), F.lower("source").alias("source"))
              .agg(F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost")))
     both = revenue.join(spend, ["store_name", "yearmonth", "source"], "full")
@@ -76,7 +76,7 @@ def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_channel_summary(spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
     """Daily totals per store view, project and channel, read off the marketing mart (or a stored copy)."""
     if mart is None:
-        mart = marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), RUN_DATE)
+        mart = marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), run_date(spark))
     return (mart.groupBy("store_name_filter", "project", "date", "source")
             .agg(F.sum("orders").alias("orders"), F.sum("grand_total").cast("decimal(28,2)").alias("grand_total"),
                  F.sum("sessions").alias("sessions"), F.sum("clicks").alias("clicks"),
@@ -218,7 +218,7 @@ def commission_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commissions booked in a different month from the one they were created in."""
     current = C.current_commissions(sources(spark, data_dir)["affiliate_commissions"])
     return (current.select("id", "store_name", yearmonth("created_at").alias("created_month"),
-                           C.booking_month(RUN_DATE).alias("booked_month"), "final_commission")
+                           C.booking_month(run_date(spark)).alias("booked_month"), "final_commission")
             .where(F.col("created_month") != F.col("booked_month")))
 
 

@@ -25,7 +25,7 @@ from shopmarts.functions import money, text
 from shopmarts.functions.dates import date_lit, local_date
 from shopmarts.operators.costs import booking_month
 from shopmarts.operators.ledger import RETURN_TYPE_CODE, SHIPMENT_TYPE_CODE
-from shopmarts.plans.context import RUN_DATE
+from shopmarts.plans.context import run_date
 from shopmarts.session import new_work_dir
 from shopmarts.sources import schemas as S
 from shopmarts.sources.tables import table_path
@@ -190,7 +190,7 @@ def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_commission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly commission per store group maintained as commission versions stream in."""
     query, sink = start_monthly_commission(spark, _source(data_dir, "affiliate_commissions"),
-                                           new_work_dir(spark, "stream_monthly_commission"), RUN_DATE)
+                                           new_work_dir(spark, "stream_monthly_commission"), run_date(spark))
     query.awaitTermination()
     return sink.result().select("store_name", "yearmonth", "commission")
 

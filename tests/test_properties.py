@@ -124,3 +124,23 @@ def test_consecutive_pairs_split_a_hot_key_correctly(spark):
     hot_slices = df.repartitionByRange(16, "k", "v").where(F.col("k") == "hot").select(
         F.spark_partition_id()).distinct().count()
     assert hot_slices > 4
+
+
+def test_run_date_setting_moves_clock_dependent_jobs(spark):
+    import datetime as dt
+
+    from shopmarts.plans import marketing_jobs
+    from shopmarts.plans.context import RUN_DATE_CONF
+
+    data_dir = scale_dir("sf0.01")
+    src = Sources(spark, data_dir)
+    spark.conf.set(RUN_DATE_CONF, "2024-10-10")
+    try:
+        got = marketing_jobs.commission_daily_cost(spark, data_dir)
+        expected = C.spread_daily(C.monthly_commission(C.current_commissions(src["affiliate_commissions"]),
+                                                       dt.date(2024, 10, 10)), src["date_parts"], dt.date(2024, 10, 10))
+        assert _same(got, expected)
+        assert got.agg(F.max("date")).first()[0] == dt.date(2024, 10, 9)
+    finally:
+        spark.conf.unset(RUN_DATE_CONF)
+    assert marketing_jobs.commission_daily_cost(spark, data_dir).agg(F.max("date")).first()[0] == dt.date(2025, 1, 14)
