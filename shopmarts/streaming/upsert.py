@@ -134,13 +134,17 @@ class LatestRowSink:
         spark = self.table.spark
         stage = EpochStage(spark, self.stage_root, epoch)
         if not stage.complete():
-            incoming = self.table.with_bucket(batch.select(*self.table.schema.fieldNames()))
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            merged = latest_by_key(self.table.read(touched).unionByName(incoming), self.table.key + [BUCKET],
-                                   self.version)
-            merged.write.mode("errorifexists").parquet(stage.part("table"))
+            # The batch is used twice (bucket list, merge); keep it rather than re-reading its files.
+            incoming = self.table.with_bucket(batch.select(*self.table.schema.fieldNames())).persist()
+            try:
+                touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+                if not touched:
+                    return
+                merged = latest_by_key(self.table.read(touched).unionByName(incoming),
+                                       self.table.key + [BUCKET], self.version)
+                merged.write.mode("errorifexists").parquet(stage.part("table"))
+            finally:
+                incoming.unpersist()
             stage.mark_complete()
         self.table.replace_buckets(spark.read.parquet(stage.part("table")))
 
@@ -180,38 +184,49 @@ class RetractingAggregateSink:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = self.state.spark
         stage = EpochStage(spark, self.stage_root, epoch)
-        key = self.state.key
         if not stage.complete():
+            key = self.state.key
+            # The batch is used several times; keep it rather than re-reading its files.
             incoming = self.state.with_bucket(
-                latest_by_key(batch.select(*self.state.schema.fieldNames()), key, self.version))
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            before = self.state.read(touched)
-            merged = latest_by_key(before.unionByName(incoming), key + [BUCKET], self.version)
-            merged.write.mode("errorifexists").parquet(stage.part("state"))
-            merged = spark.read.parquet(stage.part("state"))
-            # Keys whose current row changed: withdraw the old row, add the new one.
-            joined = before.alias("b").join(merged.alias("m"), key, "full")
-            changed = joined.where(~F.col("b." + self.version).eqNullSafe(F.col("m." + self.version)))
-            old_rows = changed.where(F.col("b." + self.version).isNotNull()).select(
-                *[F.col(k) for k in key], *[F.col("b." + c) for c in self.state.schema.fieldNames() if c not in key])
-            new_rows = changed.where(F.col("m." + self.version).isNotNull()).select(
-                *[F.col(k) for k in key], *[F.col("m." + c) for c in self.state.schema.fieldNames() if c not in key])
-            delta = (self._signed(new_rows, 1).unionByName(self._signed(old_rows, -1))
-                     .groupBy(*self.group_key).agg(*[F.sum(m).alias(m) for m in self.measures]))
-            delta = self.result_table.with_bucket(delta)
-            groups = [r[0] for r in delta.select(BUCKET).distinct().collect()]
-            current = self.result_table.read(groups)
-            updated = (current.unionByName(delta)
-                       .groupBy(*self.group_key, BUCKET)
-                       .agg(*[F.sum(m).cast(self.result_table.schema[m].dataType).alias(m)
-                              for m in self.measures]))
-            updated.write.mode("errorifexists").parquet(stage.part("result"))
+                latest_by_key(batch.select(*self.state.schema.fieldNames()), key, self.version)).persist()
+            try:
+                if not self._stage(incoming, stage):
+                    return
+            finally:
+                incoming.unpersist()
             stage.mark_complete()
         self.state.replace_buckets(spark.read.parquet(stage.part("state")))
         if _exists(spark, stage.part("result")):
             self.result_table.replace_buckets(spark.read.parquet(stage.part("result")))
 
+    def _stage(self, incoming: DataFrame, stage: EpochStage) -> bool:
+        """Write the touched state and result buckets of one batch; False for an empty batch."""
+        spark, key = self.state.spark, self.state.key
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return False
+        before = self.state.read(touched)
+        merged = latest_by_key(before.unionByName(incoming), key + [BUCKET], self.version)
+        merged.write.mode("errorifexists").parquet(stage.part("state"))
+        merged = spark.read.parquet(stage.part("state"))
+        # Keys whose current row changed: withdraw the old row, add the new one.
+        joined = before.alias("b").join(merged.alias("m"), key, "full")
+        changed = joined.where(~F.col("b." + self.version).eqNullSafe(F.col("m." + self.version)))
+        others = [c for c in self.state.schema.fieldNames() if c not in key]
+        old_rows = changed.where(F.col("b." + self.version).isNotNull()).select(
+            *[F.col(k) for k in key], *[F.col("b." + c) for c in others])
+        new_rows = changed.where(F.col("m." + self.version).isNotNull()).select(
+            *[F.col(k) for k in key], *[F.col("m." + c) for c in others])
+        delta = (self._signed(new_rows, 1).unionByName(self._signed(old_rows, -1))
+                 .groupBy(*self.group_key).agg(*[F.sum(m).alias(m) for m in self.measures]))
+        delta = self.result_table.with_bucket(delta)
+        groups = [r[0] for r in delta.select(BUCKET).distinct().collect()]
+        current = self.result_table.read(groups)
+        updated = (current.unionByName(delta)
+                   .groupBy(*self.group_key, BUCKET)
+                   .agg(*[F.sum(m).cast(self.result_table.schema[m].dataType).alias(m) for m in self.measures]))
+        updated.write.mode("errorifexists").parquet(stage.part("result"))
+        return True
+
     def result(self) -> DataFrame:
         return self.result_table.rows().where(F.col(self.count_col) != 0)
