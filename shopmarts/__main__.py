@@ -5,6 +5,7 @@
     python -m shopmarts run refresh_ledger /data/shop
     python -m shopmarts run stream_daily_orders /data/shop --show 20
     python -m shopmarts run item_ledger /data/shop --explain
+    python -m shopmarts stream daily_orders /landing/shop_orders --work /shared/streams/daily_orders
 
 Without ``--out`` the result is counted (and optionally shown). Set
 ``spark.checkpoint.dir`` to shared storage when running on a cluster; jobs
@@ -16,8 +17,19 @@ from __future__ import annotations
 import argparse
 import sys
 
+from shopmarts.plans.context import run_date
 from shopmarts.plans.jobs import JOBS
 from shopmarts.session import build_session
+from shopmarts.streaming import jobs as streams
+
+# Streams by name; ledger_movements takes two landing folders (shipments, returns).
+STREAMS = {
+    "current_orders": streams.start_current_orders,
+    "daily_orders": streams.start_daily_orders,
+    "ledger_movements": streams.start_ledger_movements,
+    "reported_spend": streams.start_reported_spend,
+    "monthly_commission": streams.start_monthly_commission,
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,6 +44,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     run.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     run.add_argument("--shuffle-partitions", type=int, default=200)
+    stream = sub.add_parser("stream", help="keep a result table up to date from landing folders")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("sources", nargs="+", help="landing folder(s) of the change-log files")
+    stream.add_argument("--work", required=True, help="shared folder for the checkpoint, state and result")
+    stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--buckets", type=int, default=64, help="hash buckets of the result table")
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -40,6 +60,17 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
 
+    if args.command == "stream":
+        spark = build_session(master=args.master)
+        start = STREAMS[args.name]
+        options = dict(buckets=args.buckets, max_files=args.max_files, available_now=args.once)
+        if args.name == "monthly_commission":
+            query, _ = start(spark, *args.sources, args.work, run_date(spark), **options)
+        else:
+            query, _ = start(spark, *args.sources, args.work, **options)
+        query.awaitTermination()
+        return 0
+
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     df = JOBS[args.job](spark, args.data_dir)
     if args.explain:
