@@ -213,3 +213,22 @@ def test_validated_refresh_stops_before_writing(spark):
     with pytest.raises(Exception, match="source check failed"):
         ledger_jobs.refresh_ledger(spark, data_dir, table="ledger_validated", validate=True)
     assert not spark.catalog.tableExists("ledger_validated")
+
+
+@pytest.mark.parametrize("name,most", [("marketing_mart", 11), ("marketing_mart_conserved", 12),
+                                       ("item_ledger", 6), ("published_ledger", 6), ("current_orders", 1)])
+def test_static_plans_keep_their_shuffle_count(spark, name, most):
+    import re
+
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.JOBS[name](spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    shuffles = [line for line in plan.splitlines()
+                if re.search(r"\bExchange (hashpartitioning|rangepartitioning|SinglePartition)", line)
+                and "ReusedExchange" not in line]
+    assert len(shuffles) <= most
