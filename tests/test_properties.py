@@ -144,3 +144,43 @@ def test_run_date_setting_moves_clock_dependent_jobs(spark):
     finally:
         spark.conf.unset(RUN_DATE_CONF)
     assert marketing_jobs.commission_daily_cost(spark, data_dir).agg(F.max("date")).first()[0] == dt.date(2025, 1, 14)
+
+
+def test_source_medium_split_matches_python_on_random_keys(spark):
+    import random
+
+    from shopmarts.functions import text
+
+    rnd = random.Random(5)
+    # Made-up keys assembled from separator fragments, spaces and empty parts.
+    parts = ["a", "bb", " / ", "/", " ", "", " /", "/ ", "(none)"]
+    keys = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 6))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(k,) for k in keys], "source_medium string")
+    got = [(r[0], r[1], r[2]) for r in df.select("source_medium", text.split_source(), text.split_medium()).collect()]
+    for key, source, medium in got:
+        if key is None:
+            assert (source, medium) == (None, None)
+        else:
+            pieces = key.split(" / ")
+            assert (source, medium) == (pieces[0], pieces[1] if len(pieces) > 1 else ""), key
+
+
+def test_business_day_matches_python_across_time_zones(spark):
+    import datetime as dt
+    import random
+
+    from shopmarts.functions.dates import local_date
+
+    rnd = random.Random(9)
+    # Made-up wall-clock times, including ones near midnight and DST changes in many zones.
+    stamps = [dt.datetime(2019, 1, 1) + dt.timedelta(seconds=rnd.randint(0, 8 * 365 * 86400)) for _ in range(500)]
+    stamps += [dt.datetime(2024, 3, 31, 1, 30), dt.datetime(2024, 10, 27, 2, 30), dt.datetime(2020, 12, 31, 21, 0)]
+    df = spark.createDataFrame([(s,) for s in stamps], "ts timestamp_ntz")
+    keep = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "Europe/Moscow", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(local_date("ts", 3)).collect()]
+            assert got == [(s + dt.timedelta(hours=3)).date() for s in stamps], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", keep)
