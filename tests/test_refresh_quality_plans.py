@@ -232,3 +232,12 @@ def test_static_plans_keep_their_shuffle_count(spark, name, most):
                 if re.search(r"\bExchange (hashpartitioning|rangepartitioning|SinglePartition)", line)
                 and "ReusedExchange" not in line]
     assert len(shuffles) <= most
+
+
+@pytest.mark.parametrize("name", ["current_orders", "current_order_lines", "current_traffic", "reported_spend"])
+def test_version_resolution_limits_rows_before_the_shuffle(spark, name):
+    plan = jobs.JOBS[name](spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert partial and exchange and min(partial) > min(exchange)
