@@ -44,6 +44,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"), ((hit > 0) & (one_in * hit >= F.col("n_words"))).alias("contaminated")))
 
 
+def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that are not contaminated, with all their columns. Rows without doc_id stay."""
+    found = contamination(documents, benchmark).where("contaminated").select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark overlap of every document, with a digest of the items found in it."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
