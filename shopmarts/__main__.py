@@ -15,9 +15,10 @@ that publish tables or keep streaming state write under it.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from shopmarts.plans.context import run_date
+from shopmarts.plans.context import RUN_DATE_CONF
 from shopmarts.plans.jobs import JOBS
 from shopmarts.session import build_session
 from shopmarts.streaming import jobs as streams
@@ -42,13 +43,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
+    run.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="run date (default: today)")
     run.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     run.add_argument("--shuffle-partitions", type=int, default=200)
     stream = sub.add_parser("stream", help="keep a result table up to date from landing folders")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("sources", nargs="+", help="landing folder(s) of the change-log files")
     stream.add_argument("--work", required=True, help="shared folder for the checkpoint, state and result")
-    stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="run date (default: today)")
+    stream.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
     stream.add_argument("--buckets", type=int, default=64, help="hash buckets of the result table")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--master", default=None)
@@ -65,14 +68,18 @@ def main(argv: list[str] | None = None) -> int:
         start = STREAMS[args.name]
         options = dict(buckets=args.buckets, max_files=args.max_files, available_now=args.once)
         if args.name == "monthly_commission":
-            query, _ = start(spark, *args.sources, args.work, run_date(spark), **options)
+            query, _ = start(spark, *args.sources, args.work, args.as_of, **options)
         else:
             query, _ = start(spark, *args.sources, args.work, **options)
         query.awaitTermination()
         return 0
 
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
-    df = JOBS[args.job](spark, args.data_dir)
+    spark.conf.set(RUN_DATE_CONF, args.as_of.isoformat())
+    try:
+        df = JOBS[args.job](spark, args.data_dir)
+    finally:
+        spark.conf.unset(RUN_DATE_CONF)
     if args.explain:
         df.explain("formatted")
     elif args.out:

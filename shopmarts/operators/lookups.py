@@ -17,20 +17,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-_checked: dict[tuple[int, int, int], bool] = {}
-
-
 def is_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows.
+    """Whether ``dim`` has at most ``max_rows`` rows now.
 
-    Counts at most ``max_rows + 1`` rows. The answer is remembered for the
-    session per logical plan (``semanticHash``), so a dimension used by
-    several lookups, or by repeated runs in one session, is counted once.
+    Counts at most ``max_rows + 1`` rows, afresh each time: a table can grow within a session.
     """
-    key = (id(dim.sparkSession), dim.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -25,8 +25,6 @@ from shopmarts.operators.marketing import current_orders
 from shopmarts.plans.context import sources
 from shopmarts.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def order_edges(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct ``(project, src, dst)`` edges between order numbers, self-references excluded."""
@@ -41,11 +39,12 @@ def order_edges(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("project", "src", "dst").distinct()
 
 
-def resolve_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def resolve_roots(edges: DataFrame) -> DataFrame:
     """Smallest reachable root and shortest hops for every node with edges.
 
     Returns ``project, node, root, hops``; ``root`` and ``hops`` are NULL when
-    no root is reachable (the node only reaches cycles).
+    no root is reachable (the node only reaches cycles). Rounds go on until nothing improves; each
+    one settles at least the nodes one hop further away.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -57,7 +56,8 @@ def resolve_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
               .agg(F.min(F.struct(F.col("dst").alias("root"), F.lit(1).alias("hops"))).alias("best")))
     inner = flagged.where(~F.col("__root")).select("project", "src", "dst")
     best = sources_.join(direct, ["project", "node"], "left").checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         known = best.where(F.col("best").isNotNull()).select("project", F.col("node").alias("dst"), "best")
         offers = (inner.join(known, ["project", "dst"], "inner")
                   .select("project", F.col("src").alias("node"),
@@ -68,10 +68,6 @@ def resolve_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         changed = (improved.alias("n").join(best.alias("o"), ["project", "node"])
                    .where(~F.col("n.best").eqNullSafe(F.col("o.best"))).limit(1).count())
         best = improved
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"order chains did not settle within {max_rounds} rounds")
     return best.select("project", "node", F.col("best.root").alias("root"), F.col("best.hops").alias("hops"))
 
 

@@ -83,20 +83,20 @@ def ledger_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = (),
-                   table: str = LEDGER_TABLE, validate: bool = False) -> DataFrame:
+                   table: str = LEDGER_TABLE, validate: bool = True) -> DataFrame:
     """Rebuild the ledger and publish it as the keyed table ``item_ledger``; returns its contents.
 
     The new contents go to a fresh folder under the session's shared work
     folder; the table is repointed only after the write succeeded. At large
     sizes pass ``partition_by=("order_yearmonth",)`` so BI reads prune by month.
-    With ``validate`` the change logs are checked first (NULL keys, two
-    different rows with one key and version) and a failing check stops the
-    refresh before anything is written.
+    The change logs are checked first (NULL keys, two different rows with one
+    key and version), and a failing check stops the refresh before anything is
+    written; ``validate=False`` skips this.
     """
     if validate:
         from shopmarts.plans.quality import validate_sources
 
-        validate_sources(spark, data_dir).collect()
+        validate_sources(spark, data_dir)
     rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark), one_per_key=True)
     refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, f"{checkpoint_root(spark)}/published",
                          partition_by=partition_by, sort_by=["project", "store_name", "order_item_id"])

@@ -52,9 +52,10 @@ def profile_versions(df: DataFrame, table: str, key: list[str], version: str = V
 
 
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every versioned source; evaluating the result fails when keys are NULL or clash.
+    """Profile every versioned source; fail when keys are NULL or clash.
 
-    Each table is read with its declared schema. ``superseded`` is the number
+    The check runs before this function returns, so no later use of the result can skip it. Each table
+    is read with its declared schema. ``superseded`` is the number
     of distinct older versions (distinct rows less keys).
     """
     src = sources(spark, data_dir)
@@ -63,11 +64,10 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         part = profile_versions(src[table], table, list(key))
         long = part if long is None else long.unionByName(part)
     wide = long.groupBy("table_name").pivot("metric", PROFILE_METRICS).agg(F.first("value"))
-    bad = (F.col("null_keys") != 0) | (F.col("clashes") != 0)
-    message = F.concat(F.lit("source check failed for "), F.col("table_name"), F.lit(": null_keys="),
-                       F.col("null_keys").cast("string"), F.lit(", clashes="), F.col("clashes").cast("string"))
-    return wide.select(
-        "table_name",
-        F.when(bad, F.raise_error(message)).otherwise(F.col("rows")).cast("long").alias("rows"),
-        "distinct_rows", "keys", (F.col("distinct_rows") - F.col("keys")).alias("superseded"),
-        "null_keys", "clashes")
+    profile = wide.select("table_name", "rows", "distinct_rows", "keys", (F.col("distinct_rows") - F.col("keys")).alias("superseded"),
+                          "null_keys", "clashes")
+    found = profile.collect()  # one row for each table
+    bad = [f"{r['table_name']}: null_keys={r['null_keys']}, clashes={r['clashes']}" for r in found if r["null_keys"] or r["clashes"]]
+    if bad:
+        raise ValueError(f"source check failed for {'; '.join(bad)}")
+    return spark.createDataFrame(found, profile.schema)

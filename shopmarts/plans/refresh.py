@@ -8,6 +8,7 @@ storage's retention policy; this module never deletes data.
 
 from __future__ import annotations
 
+import urllib.parse
 import uuid
 from collections.abc import Sequence
 
@@ -54,18 +55,28 @@ def truncate_table(spark: SparkSession, name: str, root: str) -> None:
         location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
         spark.createDataFrame([], spark.table(name).schema).write.mode("errorifexists").parquet(location)
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        # Partitions keep locations of their own; the table is external, so only their metadata goes.
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                pairs = [part.split("=", 1) for part in row[0].split("/")]
+                spec = ", ".join(f"`{column}` = '{urllib.parse.unquote(value)}'" for column, value in pairs)
+                spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})")
         spark.sql(f"REFRESH TABLE {name}")
 
 
-def insert_select(df: DataFrame, name: str) -> None:
-    """Append a result to a table, matched to its columns by name."""
-    target = df.sparkSession.table(name).schema
-    conform(df, target).write.insertInto(name)
+def insert_select(df: DataFrame, name: str, schema: T.StructType) -> None:
+    """Append a result to a table with the declared schema, matched to its columns by name.
+
+    The stored table can't tell which columns are required (all of its columns
+    are nullable), so the declaration does; a NULL there fails the insert.
+    """
+    conform(df, schema).select(df.sparkSession.table(name).columns).write.insertInto(name)
 
 
 def keyed_rows(df: DataFrame, key: Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
     """Leave one row per unique key: the highest ``order_by``, ties broken by content."""
-    return latest_by_key(df, key, order_by)
+    plain = [f.name for f in df.schema if not isinstance(f.dataType, T.MapType)]
+    return latest_by_key(df, key, order_by, tiebreak=[c for c in plain if c not in key])
 
 
 def keyed_write(df: DataFrame, path: str, key: Sequence[str], order_by: str | Sequence[str],

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmarts.operators.ledger import LEDGER_KEY, LEDGER_SCHEMA
-from shopmarts.plans import jobs, marts, quality, refresh, reports
+from shopmarts.plans import ledger_jobs, jobs, marts, quality, refresh, reports
 from shopmarts.plans.context import RUN_DATE, ledger_inputs
 from shopmarts.sources.tables import Sources
 from tests.conftest import duckdb_rows, scale_dir
@@ -54,15 +54,27 @@ def test_insert_and_truncate(spark):
     root = tempfile.mkdtemp(prefix="table-")
     refresh.create_table(spark, "ledger_i", LEDGER_SCHEMA, f"{root}/ledger_i")
     refresh.truncate_table(spark, "ledger_i", root)
-    refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i")
+    refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i", LEDGER_SCHEMA)
     assert spark.table("ledger_i").count() > 0
     refresh.truncate_table(spark, "ledger_i", root)
     assert spark.table("ledger_i").count() == 0
-    refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i")
+    refresh.insert_select(_ledger(spark, scale_dir("sf0.001")), "ledger_i", LEDGER_SCHEMA)
     assert spark.table("ledger_i").count() > 0
     refresh.truncate_table(spark, "no_such_table", root)
 
 
+def test_truncate_partitioned_table_and_required_columns(spark):
+    root = tempfile.mkdtemp(prefix="table-")
+    rows = _ledger(spark, scale_dir("sf0.001"))
+    refresh.full_refresh(spark, rows, "ledger_p", LEDGER_SCHEMA, root, partition_by=["order_yearmonth"])
+    assert spark.table("ledger_p").count() > 0
+    refresh.truncate_table(spark, "ledger_p", root)
+    assert spark.table("ledger_p").count() == 0
+    refresh.create_table(spark, "ledger_q", LEDGER_SCHEMA, f"{root}/ledger_q")
+    with pytest.raises(Exception, match="NULL in required column"):
+        refresh.insert_select(rows.withColumn("project", F.lit(None).cast("string")), "ledger_q", LEDGER_SCHEMA)
+
+
 def test_validate_sources_fails_on_clashing_versions(spark):
     src_dir, data_dir = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="clash-")
     for name in os.listdir(src_dir):
@@ -73,7 +85,9 @@ def test_validate_sources_fails_on_clashing_versions(spark):
     clash = orders.limit(1).withColumn("status", F.lit("clashing-status"))
     orders.unionByName(clash).write.parquet(os.path.join(data_dir, "shop_orders.parquet"))
     with pytest.raises(Exception, match="source check failed"):
-        quality.validate_sources(spark, data_dir).collect()
+        quality.validate_sources(spark, data_dir)
+    with pytest.raises(Exception, match="source check failed"):
+        ledger_jobs.refresh_ledger(spark, data_dir)
 
 
 def test_approx_distinct_customers_within_bound(spark):
@@ -241,3 +255,13 @@ def test_version_resolution_limits_rows_before_the_shuffle(spark, name):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
     exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert partial and exchange and min(partial) > min(exchange)
+
+
+def test_a_dimension_that_grows_is_checked_again(spark):
+    from shopmarts.operators.lookups import is_small
+
+    path = tempfile.mkdtemp(prefix="dimension-") + "/d"
+    spark.range(10).write.parquet(path)
+    assert is_small(spark.read.parquet(path), 20)
+    spark.range(50).write.mode("append").parquet(path)
+    assert not is_small(spark.read.parquet(path), 20)
