@@ -2,13 +2,17 @@
 
 Shingles have one global order, by their hash, and that order is cut into fragments. A fragment gets
 the piece of every document's shingle set that falls into it, so it sees all documents that share a
-shingle and can work alone; what the fragments find is summed per document and per pair.
+shingle and can work alone; what the fragments find is summed per document and per pair. A document's
+necessary shingles, of which any partner must have one, are its rarest, so that passages common to
+many documents bring few of them together.
 
 1. Each fragment counts, for every document, the shingles that some other document of fitting size
    has as well. Summed over the fragments this bounds any overlap from above; documents below the
    required overlap leave the join with all their shingles.
 2. The rest are compared with pivots: of the documents that share a necessary shingle, those with the
-   fewest shingles of their own. Fragments count partial overlaps, and the sums decide.
+   fewest shingles of their own. A parity word for each fragment bounds from below how many shingles
+   only one of the two has, which rules out most pairs on the spot. For the others fragments count
+   partial overlaps, and the sums decide.
 3. Documents that are already connected need no further comparison. Shingles whose documents are not
    all connected go on with more pivots, until every pair has been compared or is connected.
 
@@ -21,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.batches import concat, dealt, flat, hashed_words, mix, pieces
@@ -73,10 +77,12 @@ def set_keys(documents: DataFrame) -> DataFrame:
 
 
 def shared_shingles(documents: DataFrame, similarity: int, parts: int) -> DataFrame:
-    """The sets that could have a partner, cut into fragments: key, n, own, fragment, shingles, prefix.
+    """The sets that could have a partner, cut into fragments: key, n, own, fragment, shingles, prefix, parity.
 
     ``own`` counts the shingles that no set of fitting size shares. ``prefix``, in the first
-    fragment's row, holds the first shared shingles in global order, of which a partner must have one.
+    fragment's row, holds the rarest shared shingles, of which a partner must have one. ``parity``,
+    there as well, has a word of 64 bits for each fragment: a bit is set if an odd number of the
+    fragment's shingles fall on it. Two words differ in no more bits than their pieces in shingles.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,14 +113,16 @@ def shared_shingles(documents: DataFrame, similarity: int, parts: int) -> DataFr
         hashes, keys, sizes = hashes[order], keys[order], sizes[order]
         first = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))[:len(hashes)]
         hashes, keys, sizes = hashes[first], keys[first], sizes[first]
+        _, at, n_sets = np.unique(hashes, return_inverse=True, return_counts=True)
+        rarity = (8 * np.log2(n_sets)).astype(np.uint8)[at]
         near = (hashes[1:] == hashes[:-1]) & (100 * sizes[:-1].astype(np.int64) >= similarity * sizes[1:].astype(np.int64))
         shared = (np.append(near, False) | np.append(False, near))[:len(hashes)]
-        return pa.Table.from_batches([dealt(np.abs(keys[shared] % parts), hashes=hashes[shared], keys=keys[shared], sizes=sizes[shared])])
+        return pa.Table.from_batches([dealt(np.abs(keys[shared] % parts), hashes=hashes[shared], keys=keys[shared], sizes=sizes[shared], rarity=rarity[shared])])
 
     def gather(group: pa.Table) -> pa.Table:
         hashes, keys, sizes = concat(group.column("hashes"), np.uint64), concat(group.column("keys"), np.int64), concat(group.column("sizes"), np.int32)
         order = np.lexsort((hashes, keys))
-        hashes, keys, sizes = hashes[order], keys[order], sizes[order]
+        hashes, keys, sizes, rarity = hashes[order], keys[order], sizes[order], concat(group.column("rarity"), np.uint8)[order]
         _, first, n_shared = np.unique(keys, return_index=True, return_counts=True)
         rows = []
         for a, n in zip(first.tolist(), n_shared.tolist(), strict=True):
@@ -123,14 +131,17 @@ def shared_shingles(documents: DataFrame, similarity: int, parts: int) -> DataFr
             if spare >= 0:
                 mine = hashes[a:a + n]
                 cuts = np.searchsorted(mine, np.arange(FRAGMENTS + 1, dtype=np.float64) * 2.0 ** 64 / FRAGMENTS).tolist()
-                rows += [(int(keys[a]), size, size - n, f, mine[x:y].view(np.int64), mine[:spare + 1].view(np.int64) if f == 0 else None)
+                rarest = mine[np.argsort(rarity[a:a + n], kind="stable")[:spare + 1]].view(np.int64)
+                bits = np.uint64(1) << (mine & np.uint64(63))
+                parity = [int(np.bitwise_xor.reduce(bits[x:y]).view(np.int64)) for x, y in zip(cuts, cuts[1:], strict=False)]
+                rows += [(int(keys[a]), size, size - n, f, mine[x:y].view(np.int64), *((rarest, parity) if f == 0 else (None, None)))
                          for f, (x, y) in enumerate(zip(cuts, cuts[1:], strict=False)) if f == 0 or x < y]
-        names, kinds = ["key", "n", "own", "fragment", "shingles", "prefix"], [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 6, kinds, strict=True)], names)
+        names, kinds = ["key", "n", "own", "fragment", "shingles", "prefix", "parity"], [pa.int64(), pa.int32(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 7, kinds, strict=True)], names)
 
     packed = "part int, hashes binary, keys binary, sizes binary"
-    return (documents.select("text").mapInArrow(deal, packed).groupBy("part").applyInArrow(share, packed).groupBy("part")
-            .applyInArrow(gather, "key long, n int, own int, fragment int, shingles array<long>, prefix array<long>"))
+    return (documents.select("text").mapInArrow(deal, packed).groupBy("part").applyInArrow(share, f"{packed}, rarity binary").groupBy("part")
+            .applyInArrow(gather, "key long, n int, own int, fragment int, shingles array<long>, prefix array<long>, parity array<long>"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -142,15 +153,23 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return overlap.where((100 + similarity) * F.col("n") >= similarity * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def may_be_similar(similarity: int) -> Column:
+    """Whether sets of n and m shingles can reach the bound, by their sizes and the least number that only one has."""
+    apart = sum((F.bit_count(F.col("parity")[f].bitwiseXOR(F.col("parity_b")[f])) for f in range(FRAGMENTS)), F.col("own") + F.col("own_b"))
+    return ((100 * F.least("n", "m") >= similarity * F.greatest("n", "m"))
+            & ((100 + similarity) * apart <= (100 - similarity) * (F.col("n") + F.col("m"))))
+
+
 def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
     """node and root of all sets with a partner; sets connected by similar pairs have equal roots."""
     rank = F.row_number().over(Window.partitionBy("shingle").orderBy("own", "key"))
-    open_ = sets.where("fragment = 0").select(F.explode("prefix").alias("shingle"), "key", "n", "own", F.col("key").alias("root"))
+    open_ = sets.where("fragment = 0").select(F.explode("prefix").alias("shingle"), "key", "n", "own", "parity", F.col("key").alias("root"))
     links, roots, pivots = None, None, 1
     while not open_.isEmpty():
-        chosen = open_.withColumn("rank", rank).where(F.col("rank") <= pivots).select("shingle", F.col("key").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
-        pairs = (open_.join(chosen, "shingle").where((F.col("key") != F.col("b")) & (F.col("root") != F.col("root_b"))
-                                                     & (100 * F.least("n", "m") >= similarity * F.greatest("n", "m"))).select(F.col("key").alias("a"), "b").distinct())
+        chosen = open_.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
+            "shingle", F.col("key").alias("b"), F.col("n").alias("m"), F.col("own").alias("own_b"), F.col("parity").alias("parity_b"), F.col("root").alias("root_b"))
+        pairs = (open_.join(chosen, "shingle").where((F.col("key") != F.col("b")) & (F.col("root") != F.col("root_b")) & may_be_similar(similarity))
+                 .select(F.col("key").alias("a"), "b").distinct())
         found = saved(similar(pairs, sets, similarity), "near-duplicates")
         links = found if links is None else links.union(found)
         roots = components(links)
@@ -158,7 +177,7 @@ def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
         left = (open_.join(chosen.select("shingle", F.col("b").alias("key")), ["shingle", "key"], "left_anti").drop("root")
                 .join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")))
         several = left.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-        open_ = saved(left.join(several, "shingle", "left_semi").select("shingle", "key", "n", "own", "root"), "near-duplicates")
+        open_ = saved(left.join(several, "shingle", "left_semi").select("shingle", "key", "n", "own", "parity", "root"), "near-duplicates")
         pivots *= 8
     return roots
 
