@@ -1,12 +1,10 @@
 """Consecutive rows per key, split so that one hot key never lands whole in one task.
 
 A plain ``lag`` window partitions by the key, so a key holding a third of all
-rows is sorted and scanned by one task. Here rows are range-partitioned by
-(key, order), which cuts a hot key into several slices; ``lag`` runs within
-each (slice, key), and the pair across each slice boundary is found from one
-summary row per (slice, key). Because range partitions are contiguous in
-(key, order), a key's slices are consecutive, so the previous slice of a key
-is simply the previous summary row of that key.
+rows is sorted and scanned by one task. Here every key is cut into slices of its
+order column's range; ``lag`` runs within each (slice, key), and the pair across
+each slice boundary is found from one summary row per (slice, key). A row's slice
+follows from its own values alone, so both parts agree on it however they are run.
 """
 
 from __future__ import annotations
@@ -20,24 +18,22 @@ _SLICE = "__slice"
 
 
 def consecutive_pairs(df: DataFrame, key: Sequence[str], order_by: Sequence[str], value: str,
-                      slices: int | None = None) -> DataFrame:
+                      slice_width: int = 1000) -> DataFrame:
     """``key..., from_value, to_value`` for every row that has a predecessor in its key.
 
     Rows of a key are ordered by ``order_by`` (which should make the order
-    total); ``value`` of the previous row becomes ``from_value``. ``slices``
-    is the number of range partitions (default: the shuffle partitions).
+    total; its first column is a number); ``value`` of the previous row becomes
+    ``from_value``. A slice holds the rows of ``slice_width`` successive numbers.
     """
     key, order_by = list(key), list(order_by)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.select(*key, *order_by, value).repartitionByRange(n, *key, *order_by) \
-        .withColumn(_SLICE, F.spark_partition_id())
+    sliced = df.select(*key, *order_by, value).withColumn(_SLICE, F.floor(F.col(order_by[0]) / slice_width))
     within = Window.partitionBy(_SLICE, *key).orderBy(*order_by)
-    numbered = (ranged.withColumn("__prev", F.lag(value).over(within))
+    numbered = (sliced.withColumn("__prev", F.lag(value).over(within))
                 .withColumn("__pos", F.row_number().over(within)))
     inner = numbered.where(F.col("__pos") > 1).select(
         *key, F.col("__prev").alias("from_value"), F.col(value).alias("to_value"))
     ordered = F.struct(*[F.col(c) for c in order_by], F.col(value).alias("__v"))
-    ends = (ranged.groupBy(_SLICE, *key)
+    ends = (sliced.groupBy(_SLICE, *key)
             .agg(F.min(ordered)["__v"].alias("__first"), F.max(ordered)["__v"].alias("__last")))
     by_slice = Window.partitionBy(*key).orderBy(_SLICE)
     across = (ends.withColumn("__prev_last", F.lag("__last").over(by_slice))

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
 from shopmarts.plans.marts import LedgerInputs, MarketingInputs
 from shopmarts.sources.tables import Sources
 
-# Default run date of the ready-to-run jobs: the shop extract was taken at 2025-01-15 00:00,
-# so "today" for clock-dependent logic (commission booking, spreading) is that day.
-RUN_DATE = dt.date(2025, 1, 15)
-
 # Session setting that overrides the run date, e.g. ``spark.conf.set(RUN_DATE_CONF, "2025-02-01")``.
 RUN_DATE_CONF = "shopmarts.runDate"
 
+# Environment variable that sets it for all sessions of a process.
+RUN_DATE_VARIABLE = "SHOPMARTS_RUN_DATE"
+
 
 def run_date(spark: SparkSession) -> dt.date:
-    """The run date: the session's ``shopmarts.runDate`` setting, else the extract date."""
-    value = spark.conf.get(RUN_DATE_CONF, None)
-    return dt.date.fromisoformat(value) if value else RUN_DATE
+    """The run date: the session's ``shopmarts.runDate``, else ``SHOPMARTS_RUN_DATE``, else today."""
+    value = spark.conf.get(RUN_DATE_CONF, None) or os.environ.get(RUN_DATE_VARIABLE)
+    return dt.date.fromisoformat(value) if value else dt.date.today()
 
 
 def marketing_inputs(src: Sources) -> MarketingInputs:

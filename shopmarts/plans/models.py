@@ -118,31 +118,41 @@ def daily_group_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_orders(daily: DataFrame, cutoff: dt.date, horizon_days: int = 28,
-                          profile_weeks: int = 12, level_days: int = 28, value: str = "orders",
+                          profile_half_life: float = 26.0, level_half_life: float = 3.0, value: str = "orders",
                           out: str = "forecast_orders") -> DataFrame:
-    """Seasonal forecast per store group for the ``horizon_days`` from ``cutoff``.
+    """Seasonal forecast per store group for the ``horizon_days`` (at most 300) from ``cutoff``.
 
-    forecast(day) = recent level x weekday factor, where the level is the mean
-    daily orders over the last ``level_days`` before ``cutoff`` and the weekday
-    factor compares the weekday's mean over ``profile_weeks`` weeks with the
-    overall mean of those weeks. Days without orders count as 0: means are sums
-    over a fixed number of days, so no calendar grid is built.
+    forecast(day) = level x weekday factor x season factor, learned from the whole history. The level is
+    the mean of all days and the weekday factor a weekday's share of them; both weigh weeks less the
+    older they are, by half for every half-life (in weeks). The season factor compares the four weeks
+    around the day with the four before the cutoff in all earlier years. Days without orders count as
+    0: means are sums over a known number of days, so no calendar grid is built.
     """
-    profile_start = cutoff - dt.timedelta(days=7 * profile_weeks)
-    level_start = cutoff - dt.timedelta(days=level_days)
-    hist = daily.where((F.col("date") >= date_lit(profile_start)) & (F.col("date") < date_lit(cutoff)))
-    weekday_means = [F.sum(F.when(F.weekday("date") == k, F.col(value)).otherwise(0)) / F.lit(float(profile_weeks))
-                     for k in range(7)]
-    per_group = (hist.groupBy("store_group")
-                 .agg((F.sum(value) / F.lit(7.0 * profile_weeks)).alias("profile_mean"),
-                      (F.sum(F.when(F.col("date") >= date_lit(level_start), F.col(value)).otherwise(0))
-                       / F.lit(float(level_days))).alias("level"),
-                      F.array(*weekday_means).alias("weekday_means")))
-    horizon = F.sequence(F.lit(cutoff), F.lit(cutoff + dt.timedelta(days=horizon_days - 1)))
-    days = per_group.select("*", F.explode(horizon).alias("date"))
-    factor = F.when(F.col("profile_mean") > 0,
-                    F.element_at("weekday_means", F.weekday("date") + 1) / F.col("profile_mean")).otherwise(1.0)
-    return days.select("store_group", "date", (F.col("level") * factor).alias(out))
+    weeks_ahead = range(-(-horizon_days // 7))
+    day = F.date_diff("date", F.lit(cutoff))
+    year = F.floor((335 - day) / 364)  # 52 weeks each, beginning four weeks before the cutoff's day
+    week = F.floor((-day - 1) / 7)
+    decayed = lambda half_life: F.col(value) * F.pow(F.lit(0.5), week / half_life)
+    around = lambda w: F.sum(F.when(F.abs(day + 364 * year - 7 * w - 3) <= 13, F.col(value)).otherwise(0)) * (28 / 27)
+    by_year = (daily.where(F.col("date") < date_lit(cutoff)).groupBy("store_group", year.alias("year"))
+               .agg(F.max(week).alias("oldest"), F.sum(decayed(level_half_life)).alias("level"),
+                    F.min(day + 364 * year).alias("begin"),
+                    F.sum(F.when(day + 364 * year < 0, F.col(value)).otherwise(0)).alias("before"),
+                    *[F.sum(F.when(F.weekday("date") == k, decayed(profile_half_life)).otherwise(0)).alias(f"weekday_{k}") for k in range(7)],
+                    *[around(w).alias(f"season_{w}") for w in weeks_ahead]))
+    # A year tells about the season if it has a following and if its data cover the weeks before the cutoff's day.
+    known = (F.col("year") > 0) & (F.col("begin") < -21)
+    seasonal = lambda c: F.sum(F.when(known, F.col(c)).otherwise(0)) + 50.0  # few orders move the factor little
+    fade = 0.5 ** (1 / level_half_life)
+    per_group = by_year.groupBy("store_group").agg(
+        (F.sum("level") * (1 - fade) / (7 * (1 - F.pow(F.lit(fade), F.max("oldest") + 1)))).alias("level"),
+        F.array(*[F.sum(f"weekday_{k}") for k in range(7)]).alias("weekdays"),
+        F.array(*[seasonal(f"season_{w}") / seasonal("before") for w in weeks_ahead]).alias("seasons"))
+    days = per_group.select("*", F.posexplode(F.sequence(F.lit(cutoff), F.lit(cutoff + dt.timedelta(days=horizon_days - 1)))).alias("ahead", "date"))
+    total = F.aggregate("weekdays", F.lit(0.0), lambda a, x: a + x)
+    weekday = F.when(total > 0, 7 * F.col("weekdays")[F.weekday("date")] / total).otherwise(1.0)
+    season = F.col("seasons")[F.floor(F.col("ahead") / 7).cast("int")]
+    return days.select("store_group", "date", (F.col("level") * weekday * season).alias(out))
 
 
 def daily_orders_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:

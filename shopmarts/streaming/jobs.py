@@ -29,7 +29,7 @@ from shopmarts.plans.context import run_date
 from shopmarts.session import new_work_dir
 from shopmarts.sources import schemas as S
 from shopmarts.sources.tables import table_path
-from shopmarts.streaming.upsert import LatestRowSink, RetractingAggregateSink, exact_file_glob
+from shopmarts.streaming.upsert import LatestRowSink, RetractingAggregateSink, exact_file_glob, path_exists
 
 DEFAULT_BUCKETS = 64
 
@@ -136,10 +136,22 @@ MONTHLY_COMMISSION = T.StructType([
 ])
 
 
+def keep_run_date(spark: SparkSession, work: str, as_of: dt.date) -> None:
+    """Store the run date beside a stream's state at its first start, and refuse another one later."""
+    path = f"{work}/run_date"
+    kept = spark.read.schema("as_of date").parquet(path).first() if path_exists(spark, path) else None
+    if kept is None:
+        spark.createDataFrame([(as_of,)], "as_of date").coalesce(1).write.mode("append").parquet(path)
+    elif kept["as_of"] != as_of:
+        raise ValueError(f"the state in {work} was built as of {kept['as_of']}, not {as_of}: keep that date or use a new folder")
+
+
 def start_monthly_commission(spark: SparkSession, source: str, work: str, as_of: dt.date,
                              buckets: int = DEFAULT_BUCKETS, max_files: int | None = None,
                              available_now: bool = True):
-    """Keep monthly commission per store group current; ``as_of`` is fixed for the whole run."""
+    """Keep monthly commission per store group current; ``as_of`` is fixed for as long as the state lives."""
+    keep_run_date(spark, work, as_of)
+
     def contribute(rows: DataFrame) -> DataFrame:
         return rows.select("store_name", booking_month(as_of).alias("yearmonth"),
                            F.col("final_commission").cast("decimal(28,2)").alias("commission"),

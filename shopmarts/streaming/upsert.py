@@ -49,12 +49,15 @@ def exact_file_glob(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``, even an empty one; other problems are raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+        spark.read.schema("any int").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 class BucketedTable:
@@ -73,7 +76,7 @@ class BucketedTable:
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """All rows (with their bucket column), or only those of ``buckets``."""
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.stored_schema)
         df = self.spark.read.schema(self.stored_schema).parquet(self.path)
         return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
@@ -101,10 +104,12 @@ class EpochStage:
         self.attempt = self._completed_attempt() or uuid.uuid4().hex
 
     def _completed_attempt(self) -> str | None:
-        if not _exists(self.spark, f"{self.root}/{DONE_MARKER}"):
+        markers = f"{self.root}/{DONE_MARKER}"
+        if not path_exists(self.spark, markers):
             return None
-        row = self.spark.read.parquet(f"{self.root}/{DONE_MARKER}").first()
-        return row["attempt"] if row else None
+        # Each attempt has a marker folder of its own: one that a stop left unfinished holds no row.
+        found = self.spark.read.schema("attempt string").option("recursiveFileLookup", True).parquet(markers)
+        return found.agg(F.min("attempt")).first()[0]
 
     def part(self, name: str) -> str:
         return f"{self.root}/attempt={self.attempt}/{name}"
@@ -114,7 +119,7 @@ class EpochStage:
 
     def mark_complete(self) -> None:
         marker = self.spark.createDataFrame([(self.attempt,)], "attempt string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{DONE_MARKER}")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{DONE_MARKER}/{self.attempt}")
 
 
 class LatestRowSink:
@@ -196,7 +201,7 @@ class RetractingAggregateSink:
                 incoming.unpersist()
             stage.mark_complete()
         self.state.replace_buckets(spark.read.parquet(stage.part("state")))
-        if _exists(spark, stage.part("result")):
+        if path_exists(spark, stage.part("result")):
             self.result_table.replace_buckets(spark.read.parquet(stage.part("result")))
 
     def _stage(self, incoming: DataFrame, stage: EpochStage) -> bool:

@@ -15,6 +15,10 @@ SOURCE_TABLES = ["shop_orders", "order_lines", "shipment_lines", "return_lines",
                  "date_parts"]
 
 
+RUN_DATE = dt.date(2025, 1, 15)  # the day the test extract was taken
+os.environ["SHOPMARTS_RUN_DATE"] = RUN_DATE.isoformat()
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

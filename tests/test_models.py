@@ -8,8 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from shopmarts.plans import models
-from shopmarts.plans.context import RUN_DATE
-from tests.conftest import scale_dir
+from tests.conftest import RUN_DATE, scale_dir
 
 
 def _log_loss(rows):
@@ -85,3 +84,15 @@ def test_forecast_job_covers_every_group_and_day(spark):
     per_group = fc.groupBy("store_group").count().collect()
     assert all(r["count"] == 28 for r in per_group)
     assert fc.where(F.col("forecast_sessions").isNotNull()).count() > 0
+
+
+def test_forecast_keeps_old_groups_and_learns_the_season(spark):
+    # Made-up history of three years: G sells twice as much in the four weeks after each cutoff day; H stopped long ago.
+    cutoff = dt.date(2024, 6, 3)
+    days = [cutoff - dt.timedelta(days=i) for i in range(1, 1121)]
+    rows = [("G", d, 40 if (d - cutoff).days % 364 < 28 else 20) for d in days] + [("H", days[-1], 5)]
+    daily = spark.createDataFrame(rows, "store_group string, date date, orders long")
+    got = models.forecast_daily_orders(daily, cutoff, 28).collect()
+    assert sum(r.store_group == "H" for r in got) == 28
+    middle = [r.forecast_orders for r in got if r.store_group == "G" and 7 <= (r.date - cutoff).days < 21]
+    assert all(33 < v < 41 for v in middle)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shopmarts.operators import costs as C
 from shopmarts.operators.versions import latest_by_key
 from shopmarts.plans import jobs, ledger_jobs, marts
-from shopmarts.plans.context import RUN_DATE, marketing_inputs
+from shopmarts.plans.context import marketing_inputs
 from shopmarts.plans.reference_sql import reference_sql
 from shopmarts.sources.schemas import VERSIONED_KEYS
 from shopmarts.sources.tables import Sources
-from tests.conftest import assert_same_rows, scale_dir
+from tests.conftest import RUN_DATE, assert_same_rows, scale_dir
 
 
 def _same(a, b):
@@ -113,17 +113,19 @@ def test_consecutive_pairs_split_a_hot_key_correctly(spark):
     rows = [("hot", v, f"s{v % 7}") for v in range(3000)] + [(f"k{i}", v, f"s{(i + v) % 3}")
                                                            for i in range(50) for v in range(3)]
     df = spark.createDataFrame(rows, "k string, v long, s string")
-    got = consecutive_pairs(df, ["k"], ["v"], "s", slices=16)
     expected = []
     by_key = {}
     for k, v, s in sorted(rows):
         by_key.setdefault(k, []).append(s)
     for k, seq in by_key.items():
         expected += [(k, a, b) for a, b in zip(seq, seq[1:])]
-    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
-    hot_slices = df.repartitionByRange(16, "k", "v").where(F.col("k") == "hot").select(
-        F.spark_partition_id()).distinct().count()
-    assert hot_slices > 4
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = consecutive_pairs(df.repartition(16), ["k"], ["v"], "s", slice_width=200)  # 15 slices of the hot key
+            assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_run_date_setting_moves_clock_dependent_jobs(spark):

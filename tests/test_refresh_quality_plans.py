@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators.ledger import LEDGER_KEY, LEDGER_SCHEMA
 from shopmarts.plans import ledger_jobs, jobs, marts, quality, refresh, reports
-from shopmarts.plans.context import RUN_DATE, ledger_inputs
+from shopmarts.plans.context import ledger_inputs
 from shopmarts.sources.tables import Sources
-from tests.conftest import duckdb_rows, scale_dir
+from tests.conftest import RUN_DATE, duckdb_rows, scale_dir
 
 
 def _ledger(spark, data_dir, drop_every=None):

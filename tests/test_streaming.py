@@ -9,10 +9,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from shopmarts.plans.context import RUN_DATE
 from shopmarts.plans.reference_sql import reference_sql
 from shopmarts.streaming import jobs as SJ
-from tests.conftest import assert_same_rows, scale_dir
+from tests.conftest import RUN_DATE, assert_same_rows, scale_dir
 
 
 def _landing_slices(table_file: str, n: int, seed: int) -> list[str]:
@@ -127,3 +126,31 @@ def test_random_arrival_converges_to_batch_result(spark, seed):
     want = {r.label: (r.amount, r.n) for r in expected.where(F.col("amount") >= 0).groupBy("label")
             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")).collect()}
     assert {r.label: (r.amount, r.n) for r in totals.result().collect()} == want
+
+
+def test_a_stop_while_the_marker_is_written_is_survived(spark):
+    import os
+    import tempfile
+
+    from shopmarts.streaming.upsert import DONE_MARKER, EpochStage
+
+    root = tempfile.mkdtemp(prefix="stage-")
+    stopped = EpochStage(spark, root, 3)
+    os.makedirs(f"{root}/epoch=3/{DONE_MARKER}/{stopped.attempt}/_temporary/0")  # what an interrupted write leaves behind
+    again = EpochStage(spark, root, 3)
+    assert not again.complete()
+    again.mark_complete()
+    assert EpochStage(spark, root, 3).complete() and EpochStage(spark, root, 3).attempt == again.attempt
+
+
+def test_a_stream_refuses_another_run_date(spark):
+    import datetime as dt
+    import tempfile
+
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="work-")
+    SJ.keep_run_date(spark, work, RUN_DATE)
+    SJ.keep_run_date(spark, work, RUN_DATE)
+    with pytest.raises(ValueError, match="as of"):
+        SJ.keep_run_date(spark, work, RUN_DATE + dt.timedelta(days=31))
