@@ -27,3 +27,18 @@ def components(links: DataFrame) -> DataFrame:
                       .select("a", F.col("to").alias("b")).where("a != b").distinct(), "components")
         seed += 1
     return roots
+
+
+def joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components that ``roots`` (node, root; None: none yet) become with further links (a, b).
+
+    Only the links between different components are followed, so later additions cost little.
+    """
+    if roots is None:
+        return components(links)
+    at = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+    between = (links.join(at("a"), "a", "left").join(at("b"), "b", "left")
+               .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    moved = components(between)
+    known = roots.join(moved.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return saved(known.union(moved.join(roots, "node", "left_anti").select("node", "root")), "components")

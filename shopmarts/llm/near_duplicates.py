@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.batches import concat, dealt, flat, hashed_words, mix, pieces
-from shopmarts.llm.components import components
+from shopmarts.llm.components import joined
 from shopmarts.llm.corpus import part_count, saved, table
 
 SHINGLE_WORDS = 5
@@ -164,15 +164,15 @@ def linked_sets(sets: DataFrame, similarity: int) -> DataFrame:
     """node and root of all sets with a partner; sets connected by similar pairs have equal roots."""
     rank = F.row_number().over(Window.partitionBy("shingle").orderBy("own", "key"))
     open_ = sets.where("fragment = 0").select(F.explode("prefix").alias("shingle"), "key", "n", "own", "parity", F.col("key").alias("root"))
-    links, roots, pivots = None, None, 1
+    roots, pivots = None, 1
     while not open_.isEmpty():
         chosen = open_.withColumn("rank", rank).where(F.col("rank") <= pivots).select(
             "shingle", F.col("key").alias("b"), F.col("n").alias("m"), F.col("own").alias("own_b"), F.col("parity").alias("parity_b"), F.col("root").alias("root_b"))
         pairs = (open_.join(chosen, "shingle").where((F.col("key") != F.col("b")) & (F.col("root") != F.col("root_b")) & may_be_similar(similarity))
                  .select(F.col("key").alias("a"), "b").distinct())
         found = saved(similar(pairs, sets, similarity), "near-duplicates")
-        links = found if links is None else links.union(found)
-        roots = components(links)
+        if roots is None or not found.isEmpty():
+            roots = joined(roots, found)
         # A chosen pivot has met all others of its shingle; a shingle with one root left has nothing to add.
         left = (open_.join(chosen.select("shingle", F.col("b").alias("key")), ["shingle", "key"], "left_anti").drop("root")
                 .join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key")))
