@@ -14,6 +14,7 @@ from shopmarts.plans import chains as ch
 from shopmarts.plans import ledger_jobs as lg
 from shopmarts.plans import models as ml
 from shopmarts.plans import marketing_jobs as mk
+from shopmarts.plans import order_reports as orp
 from shopmarts.plans import quality as qa
 from shopmarts.plans import reports as rp
 from shopmarts.streaming import jobs as st
@@ -39,6 +40,7 @@ JOBS: dict[str, Job] = {
     "unattached_costs": mk.unattached_costs,
     "marketing_mart": mk.marketing_mart,
     "marketing_mart_conserved": mk.marketing_mart_conserved,
+    "refresh_marketing_mart": mk.refresh_marketing_mart,
     "mart_conservation_check": mk.mart_conservation_check,
     "build_calendar": mk.build_calendar,
     "current_order_lines": lg.current_order_lines,
@@ -73,6 +75,10 @@ JOBS: dict[str, Job] = {
     "approx_distinct_customers": rp.approx_distinct_customers,
     "approx_order_value_quantiles": rp.approx_order_value_quantiles,
     "approx_top_skus": rp.approx_top_skus,
+    "month_end_order_book": orp.month_end_order_book,
+    "customer_cohorts": orp.customer_cohorts,
+    "commission_audit": orp.commission_audit,
+    "products_bought_together": orp.products_bought_together,
     "validate_sources": qa.validate_sources,
     "related_order_chains": ch.related_order_chains,
     "return_risk_model": ml.return_risk_model,

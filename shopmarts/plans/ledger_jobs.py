@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopmarts.operators import ledger as L
 from shopmarts.plans import marts, refresh
 from shopmarts.plans.context import run_date, ledger_inputs, sources
-from shopmarts.session import checkpoint_root
+from shopmarts.session import publish_root
 
 LEDGER_TABLE = "item_ledger"
 
@@ -86,8 +86,8 @@ def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str,
                    table: str = LEDGER_TABLE, validate: bool = True) -> DataFrame:
     """Rebuild the ledger and publish it as the keyed table ``item_ledger``; returns its contents.
 
-    The new contents go to a fresh folder under the session's shared work
-    folder; the table is repointed only after the write succeeded. At large
+    The new contents go to a fresh folder under the session's publishing
+    root; the table is repointed only after the write succeeded. At large
     sizes pass ``partition_by=("order_yearmonth",)`` so BI reads prune by month.
     The change logs are checked first (NULL keys, two different rows with one
     key and version), and a failing check stops the refresh before anything is
@@ -98,6 +98,6 @@ def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str,
 
         validate_sources(spark, data_dir)
     rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark), one_per_key=True)
-    refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, f"{checkpoint_root(spark)}/published",
+    refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, publish_root(spark),
                          partition_by=partition_by, sort_by=["project", "store_name", "order_item_id"])
     return spark.table(table)

@@ -8,13 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopmarts.functions import money, text
 from shopmarts.operators import costs as C
 from shopmarts.operators import marketing as M
 from shopmarts.operators.calendar import calendar_from_span
-from shopmarts.plans import marts
+from shopmarts.plans import marts, refresh
 from shopmarts.plans.context import run_date, marketing_inputs, sources
+from shopmarts.plans.quality import validate_sources
+from shopmarts.session import publish_root
+
+MART_TABLE = "marketing_mart"
+MART_SOURCES = ("shop_orders", "traffic_daily", "ad_spend", "affiliate_commissions")  # its change logs
+_MONEY = T.DecimalType(28, 2)
+_MART_TYPES = {"date": T.DateType(), "days_in_month": T.IntegerType(), "grand_total": _MONEY, "grand_total_shipped": _MONEY, "cost": _MONEY,
+               **dict.fromkeys(["orders", "orders_shipped", *M.TRAFFIC_MEASURES, "clicks"], T.LongType())}
+MART_SCHEMA = T.StructType([T.StructField(name, _MART_TYPES.get(name, T.StringType())) for name in [
+    *M.FACT_COLUMNS, "week_from_to", "yearweek", "yearmonth", "yearquarter", "month_year", "year", "days_in_month",
+    "utm_source", "utm_medium", "source", "clicks", "cost", "store_name_filter", "project"]])
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +149,25 @@ def marketing_mart_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.marketing_mart(marketing_inputs(sources(spark, data_dir)), run_date(spark), marts.CONSERVE)
 
 
+def refresh_marketing_mart(spark: SparkSession, data_dir: str, table: str = MART_TABLE) -> DataFrame:
+    """Rebuild the marketing mart and publish it as a stored table; returns the table's contents.
+
+    The mart's change logs are checked first. The table is pointed at the new rows once they are all
+    written, so a run that fails leaves the previous contents in place.
+    """
+    validate_sources(spark, data_dir, MART_SOURCES)
+    refresh.full_refresh(spark, marketing_mart(spark, data_dir), table, MART_SCHEMA, publish_root(spark), sort_by=["date", "store_name_filter"])
+    return spark.table(table)
+
+
 CONSERVATION_MEASURES = ["orders", "orders_shipped", "grand_total", "sessions", "users", "pageviews",
                          "clicks", "cost"]
 
 
 def _measure_totals(df: DataFrame, measures: list[str], out: str) -> DataFrame:
-    """One row per measure with its total (NULLs skipped); the sum runs map-side first."""
-    values = df.select(*[F.col(m).cast("decimal(38,2)").alias(m) for m in measures])
-    return (values.unpivot([], measures, "measure", "value")
-            .groupBy("measure").agg(F.sum("value").alias(out)))
+    """One row per measure with its total (NULLs skipped): all are summed in one pass, then the single row is turned."""
+    totals = df.agg(*[F.sum(F.col(m).cast("decimal(38,2)")).alias(m) for m in measures])
+    return totals.unpivot([], measures, "measure", out)
 
 
 def mart_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:

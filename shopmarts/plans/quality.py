@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def profile_versions(df: DataFrame, table: str, key: list[str], version: str = V
     return long_form(raw).unionByName(long_form(per_version)).unionByName(long_form(keys))
 
 
-def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every versioned source; fail when keys are NULL or clash.
+def validate_sources(spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(VERSIONED_KEYS)) -> DataFrame:
+    """Profile the versioned sources (all, or only ``tables``); fail when keys are NULL or clash.
 
     The check runs before this function returns, so no later use of the result can skip it. Each table
     is read with its declared schema. ``superseded`` is the number
@@ -60,8 +62,8 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src = sources(spark, data_dir)
     long = None
-    for table, key in VERSIONED_KEYS.items():
-        part = profile_versions(src[table], table, list(key))
+    for table in tables:
+        part = profile_versions(src[table], table, list(VERSIONED_KEYS[table]))
         long = part if long is None else long.unionByName(part)
     wide = long.groupBy("table_name").pivot("metric", PROFILE_METRICS).agg(F.first("value"))
     profile = wide.select("table_name", "rows", "distinct_rows", "keys", (F.col("distinct_rows") - F.col("keys")).alias("superseded"),

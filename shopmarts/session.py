@@ -1,7 +1,6 @@
 """Spark session settings and the shared work folder used by jobs.
 
-Jobs that materialise intermediate tables, publish marts or keep streaming
-state write under the folder named by ``spark.checkpoint.dir``; on a cluster
+Jobs that materialise intermediate tables or keep streaming state write under the folder named by ``spark.checkpoint.dir``; on a cluster
 that must be shared storage visible to every executor. Only a local session
 without that setting gets a fresh private folder of its own.
 """
@@ -15,6 +14,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Session setting naming the folder of published tables; without it they stand in the warehouse.
+PUBLISH_CONF = "shopmarts.publishDir"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -63,6 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def publish_root(spark: SparkSession) -> str:
+    """The folder that published tables are written under: lasting storage, unlike the work folder."""
+    return (spark.conf.get(PUBLISH_CONF, None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published").rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared work folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmarts.operators.ledger import LEDGER_KEY, LEDGER_SCHEMA
-from shopmarts.plans import ledger_jobs, jobs, marts, quality, refresh, reports
+from shopmarts.plans import jobs, ledger_jobs, marketing_jobs, marts, quality, refresh, reports
 from shopmarts.plans.context import ledger_inputs
 from shopmarts.sources.tables import Sources
 from tests.conftest import RUN_DATE, duckdb_rows, scale_dir
@@ -265,3 +265,19 @@ def test_a_dimension_that_grows_is_checked_again(spark):
     assert is_small(spark.read.parquet(path), 20)
     spark.range(50).write.mode("append").parquet(path)
     assert not is_small(spark.read.parquet(path), 20)
+
+
+def test_stored_mart_holds_every_row_and_survives_a_failed_refresh(spark, monkeypatch):
+    data_dir = scale_dir("sf0.001")
+    mart = marketing_jobs.marketing_mart(spark, data_dir)
+    marketing_jobs.refresh_marketing_mart(spark, data_dir)
+    stored = marketing_jobs.refresh_marketing_mart(spark, data_dir)
+    assert stored.schema.names == mart.schema.names
+    assert _same(stored, mart)
+    assert _same(reports.daily_channel_summary(spark, data_dir, mart=stored), reports.daily_channel_summary(spark, data_dir))
+    # A refresh that breaks off while it writes.
+    broken = mart.withColumn("orders", F.raise_error(F.lit("lost")).cast("long"))
+    monkeypatch.setattr(marketing_jobs, "marketing_mart", lambda *_: broken)
+    with pytest.raises(Exception, match="lost"):
+        marketing_jobs.refresh_marketing_mart(spark, data_dir)
+    assert _same(spark.table("marketing_mart"), mart)
