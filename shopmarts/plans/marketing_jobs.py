@@ -132,11 +132,13 @@ def unattached_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = (M.session_fact_rows(inputs.traffic)
                 .select(F.col("short_store_name").alias("__s_store"), F.col("date").alias("__s_date"),
                         F.lower(M.traffic_channel()).alias("__s_source"))
-                .distinct())
+                .distinct().withColumn("__seen", F.lit(True)))
     costs = inputs.channel_costs(run_date(spark))
-    return costs.join(sessions, (F.col("store_name") == F.col("__s_store"))
-                      & (F.col("date") == F.col("__s_date"))
-                      & (F.lower(F.col("source")) == F.col("__s_source")), "left_anti")
+    # An anti join would be pushed into every kind of cost, each building the session keys again.
+    matched = costs.join(sessions, (F.col("store_name") == F.col("__s_store"))
+                         & (F.col("date") == F.col("__s_date"))
+                         & (F.lower(F.col("source")) == F.col("__s_source")), "left")
+    return matched.where(F.col("__seen").isNull()).select(costs.columns)
 
 
 def marketing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
