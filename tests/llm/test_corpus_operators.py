@@ -165,3 +165,20 @@ def test_resampling_prefers_texts_like_the_target(spark):  # noqa: F811
     found = importance_resampling.resample(docs, docs.where("doc_id % 2 = 1 and doc_id < 50"), share=0.4)
     chosen = {r["doc_id"] for r in found.where("selected").collect()}
     assert len(chosen) == 41 and sum(i % 2 for i in chosen if i < 100) > 35
+
+
+def test_components_with_later_links_equal_those_found_at_once(spark):
+    from shopmarts.llm.components import components, joined
+
+    first = spark.createDataFrame([(1, 2), (3, 4), (5, 6), (8, 9)], "a long, b long")
+    later = spark.createDataFrame([(2, 3), (7, 5), (10, 11), (1, 4), (12, 12)], "a long, b long")
+
+    def groups(roots):
+        found = {}
+        for node, root in roots.collect():
+            found.setdefault(root, set()).add(node)
+        return sorted(map(sorted, found.values()))
+
+    want = [[1, 2, 3, 4], [5, 6, 7], [8, 9], [10, 11]]
+    assert groups(components(first.union(later))) == want
+    assert groups(joined(joined(None, first), later)) == want
