@@ -32,13 +32,12 @@ from shopmarts.sources.tables import table_path
 from shopmarts.streaming.upsert import LatestRowSink, RetractingAggregateSink, exact_file_glob, path_exists
 
 DEFAULT_BUCKETS = 64
+BATCH_BYTES = 16 << 30  # of source files in one micro-batch, so that a backlog is taken in portions
 
 
 def _read_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
 
 
 def _start(stream: DataFrame, sink, work: str, available_now: bool = True) -> StreamingQuery:

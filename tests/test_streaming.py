@@ -154,3 +154,12 @@ def test_a_stream_refuses_another_run_date(spark):
     SJ.keep_run_date(spark, work, RUN_DATE)
     with pytest.raises(ValueError, match="as of"):
         SJ.keep_run_date(spark, work, RUN_DATE + dt.timedelta(days=31))
+
+
+def test_a_backlog_is_taken_in_portions(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "orders")
+    spark.read.parquet(f"{scale_dir('sf0.001')}/shop_orders.parquet").repartition(3).write.parquet(landing)
+    monkeypatch.setattr(SJ, "BATCH_BYTES", 1)  # a batch takes one file at least
+    query, _ = SJ.start_current_orders(spark, landing, str(tmp_path / "work"), buckets=2)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 3
