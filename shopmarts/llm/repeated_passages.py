@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmarts.llm.batches import concat, dealt, flat, mix, pieces, powers
@@ -62,12 +62,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return hashes[at], at, owner, start, end, around
 
 
-def repeated_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
+def repeated_anchors(texts: DataFrame, length: int, keep_first: bool, parts: int) -> DataFrame:
     """Anchors that occur again, packed by part of the texts' keys: keys, starts, ends, hashes, kinds.
 
     Start and end are those of the surroundings in the text. Kinds: 0 if no other surroundings are
     equal, 1 if some are and come earlier, 2 if this is the first of equal ones and stands for them in
-    the comparison with others, 3 if it is the first and there are no others.
+    the comparison with others, 3 if it is the first and there are no others. With ``keep_first``,
+    surroundings at one place of one key count once, as they can't come before themselves: rows that
+    share a key have them too, and so have several equal anchors in a short text.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +98,16 @@ def repeated_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
         order = order[np.append(same, False) | np.append(False, same)]
         order = order[np.lexsort((starts[order], keys[order], around[order], hashes[order]))]
         hashes, around, keys, starts, ends = (x[order] for x in (hashes, around, keys, starts, ends))
+        several = np.zeros(len(hashes), bool)  # anchors that share their surroundings' place: repeats can lie inside
+        if keep_first and len(hashes):
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1]) | (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1]))
+            several = np.diff(np.append(np.flatnonzero(new), len(new))) > 1
+            hashes, around, keys, starts, ends = (x[new] for x in (hashes, around, keys, starts, ends))
         same = (hashes[1:] == hashes[:-1]) & (around[1:] == around[:-1])
         follows, leads = np.append(False, same)[:len(hashes)], np.append(same, False)[:len(hashes)]
         _, anchor = np.unique(hashes, return_inverse=True)
         mixed = np.bincount(anchor, weights=~follows)[anchor] > 1  # the anchor has different surroundings
-        kinds = np.where(follows, 1, np.where(leads, np.where(mixed, 2, 3), 0)).astype(np.int8)
+        kinds = np.where(follows, 1, np.where(leads, np.where(mixed | several, 2, 3), 0)).astype(np.int8)
         return pa.Table.from_batches([dealt(np.abs(keys % parts), keys=keys, starts=starts, ends=ends, hashes=hashes, kinds=kinds)])
 
     return (texts.mapInArrow(deal, "part int, hashes binary, keys binary, starts binary, ends binary, around binary").groupBy("part")
@@ -205,7 +212,7 @@ def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> Dat
 def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Where each text (key, text) has bytes of repeated windows: key, starts, ends (packed, may overlap)."""
     parts = part_count(texts.sparkSession)
-    found = saved(spans_by_text(repeated_anchors(texts, length, parts)), "repeated-passages")
+    found = saved(spans_by_text(repeated_anchors(texts, length, keep_first, parts)), "repeated-passages")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,22 +241,25 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool
     """All columns of the documents, with removed (spans of bytes in the old text) and kept (the other bytes).
 
     Every byte covered by a string of ``length`` bytes that also starts earlier, in another row or the
-    same one, goes; rows have a fixed order that follows from a hash of doc_id and text. Without
+    same one, goes; rows have a fixed order that follows from a hash of doc_id and text, and of rows
+    equal in both any one is the first. Without
     ``keep_first``, strings that start again later go too, so that no copy stays. Null counts as empty. ``kept`` is binary, as a cut can fall inside a character.
     """
     keyed = documents.withColumn("_row_key", F.xxhash64(*[F.col(f"`{c}`") for c in ("doc_id", "text")]))
     texts = keyed.select(F.col("_row_key").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(texts, length, keep_first).withColumnsRenamed({"key": "_row_key", "starts": "_starts", "ends": "_ends"})
-    joined = keyed.join(spans, "_row_key", "left").drop("_row_key")
+    joined = keyed.join(spans, "_row_key", "left")
+    copy = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key")) > 1 if keep_first else F.lit(False)
+    joined = joined.withColumn("_copy", copy).drop("_row_key")
     names = documents.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             removed, kept = [], []
-            for text, starts, ends in zip(piece.column("text"), piece.column("_starts"), piece.column("_ends"), strict=True):
+            for text, starts, ends, copy in zip(*(piece.column(c) for c in ("text", "_starts", "_ends", "_copy")), strict=True):
                 raw = text.as_buffer() if text.is_valid else pa.py_buffer(b"")
                 a, b = (np.frombuffer(b"".join(x.as_py() or ()), np.int64) for x in (starts, ends))
-                a, b = (x.tolist() for x in merged(a, b))
+                a, b = ([0], [raw.size]) if copy.as_py() and raw.size >= length else (x.tolist() for x in merged(a, b))
                 removed.append([{"start": x, "end": y} for x, y in zip(a, b, strict=True)])
                 kept.append(b"".join([raw[x:y].to_pybytes() for x, y in zip([0, *b], [*a, raw.size], strict=True)]))
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -84,8 +84,19 @@ def test_repeated_passages_equal_all_windows(documents, nothing):
 def test_keeping_the_first_copy_leaves_every_window_once(documents):
     kept = repeated_passages.without_repeats(documents)
     assert kept.columns[:6] == documents.columns
-    rows = kept.where("doc_id in (6, 7)").select("kept").collect()
-    assert sorted(len(r["kept"]) > 0 for r in rows) == [False, True] or all(len(r["kept"]) < 1000 for r in rows)
+    found = [bytes(r["kept"]) for r in kept.select("kept").collect()]
+    windows = collections.Counter(b[k:k + 200] for b in found for k in range(len(b) - 199))
+    assert max(windows.values()) == 1
+
+
+def test_keeping_the_first_copy_leaves_one_of_equal_rows(spark):  # noqa: F811
+    text, short = made_up_texts()[6], "short text"
+    rows = [(1, text), (1, text), (1, text), (2, short), (2, short), (3, "a" * 250), (4, text), (5, text[::-1])]
+    found = collections.defaultdict(list)
+    for r in repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].append(bytes(r["kept"]).decode())
+    assert sorted(found[1] + found[4]) == ["", "", "", text]
+    assert found[2] == [short, short] and found[3] == ["a"] and found[5] == [text[::-1]]
 
 
 def test_decontamination_and_licences_equal_word_search(spark):  # noqa: F811
