@@ -112,6 +112,23 @@ def test_decontamination_and_licences_equal_word_search(spark):  # noqa: F811
     assert named[5] == (9, 2, 3, 5, "gpl,mit", "gpl,mit") and named[6] == (4, 2, 0, 2, "mit", "mit") and named[0] == (0, 0, None, None, "", "")
 
 
+def test_licence_texts_are_found_without_their_title(spark):  # noqa: F811
+    """Licence texts as they stand in source files, wrapped and slightly changed."""
+    gpl = """# Tool is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        # Public License as published by the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version."""
+    body = {label: text for text, label, _ in licenses.TEMPLATES}
+    texts = {
+        "gpl,gpl-3.0": gpl, "gpl,gpl-2.0": gpl.replace("either version 3", "version 2"), "mit": "Copyright 2020 A. Person\n" + body["mit"],
+        "bsd,bsd-3-clause": body["bsd"].replace("Redistributions in", "2. Redistributions in") + " 3. " + body["bsd-3-clause"].replace("copyright holder", "University"),
+        "isc": body["isc"].replace("and/or", "and"), "lgpl-2.1": body["lgpl-2.1"], "bsl-1.0": body["bsl-1.0"],
+        "": " ".join(sorted(body["mit"].split())), "gpl": "GNU General Public License " + "word " * 50 + "version 3 of the License",
+    }
+    docs = spark.createDataFrame([(labels, "before " * 30 + text) for labels, text in texts.items()], "doc_id string, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.licenses(docs).collect()}
+    assert found == {labels: (labels, {"": 0.0, "gpl": 0.5}.get(labels, 1.0)) for labels in texts}
+
+
 def test_suffix_tree_base_scores_equal_counts(documents, nothing):
     from pyspark.sql import functions as F
 
