@@ -112,6 +112,8 @@ def nearest(queries: DataFrame, data: DataFrame, k: int = 10) -> DataFrame:
     right = data.withColumn("d", block(n_data)).withColumn("q", ranges(n_queries))
 
     def pair(a: pa.Table, b: pa.Table) -> pa.Table:
+        if not a.num_rows or not b.num_rows:
+            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
         ids, vectors = zip(*((t.column("vec_id").to_numpy(), np.array(t.column("vector").to_pylist(), np.int64).reshape(t.num_rows, -1)) for t in (a, b)), strict=True)
         found, scores = search(vectors[0], ids[0], vectors[1], ids[1], k)
         some = found >= 0 if len(found) else np.zeros((0, k), bool)

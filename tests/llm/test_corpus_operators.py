@@ -169,6 +169,7 @@ def test_nearest_equals_all_products(spark):  # noqa: F811
     for q in range(0, 400, 50):
         scores = vectors @ vectors[q]
         assert found[q] == [(int(i), int(scores[i])) for i in sorted(range(400), key=lambda i: (-scores[i], i)) if i != q][:10]
+    assert nearest.nearest(data.where("vec_id = 900"), data).count() == nearest.nearest(data, data.where("vec_id = 900")).count() == 0
 
 
 def test_language_and_toxicity_of_held_out_texts(spark):  # noqa: F811
