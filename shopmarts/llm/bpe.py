@@ -120,8 +120,8 @@ def merge(word: str, vocabulary: Vocabulary) -> list[str]:
 
 
 def byte_matrix(words: list[bytes]) -> np.ndarray:
-    """A row of bytes for each short word, filled up with zeros (no word holds a zero byte)."""
-    return np.array(words, f"S{SHORT_WORD}").view(np.uint8).reshape(len(words), SHORT_WORD)
+    """A row of bytes for each short word, filled up with at least one zero (no word holds a zero byte)."""
+    return np.array(words, f"S{SHORT_WORD + 1}").view(np.uint8).reshape(len(words), SHORT_WORD + 1)
 
 
 class Merger:
