@@ -38,6 +38,11 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def part_count(spark: SparkSession, factor: int = 4) -> int:
-    """Number of parts that packed rows are dealt to: a few for each shuffle partition, so that they spread evenly."""
-    return factor * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def part_count(texts: DataFrame, least: int = 4, part_bytes: int = 16 << 20) -> int:
+    """Number of parts that values packed from the texts are dealt to.
+
+    One for every ``part_bytes`` of text, so that a part stays the same size when the input grows, and
+    at least ``least`` for each shuffle partition, so that small inputs spread evenly.
+    """
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(least * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // part_bytes))

@@ -34,7 +34,7 @@ from shopmarts.llm.corpus import part_count, saved, table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # percent
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 400_000
 FRAGMENTS = 8  # of the pair comparison
 
 
@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     texts and texts without words have no shingles and stand alone.
     """
     keys = saved(set_keys(documents), "near-duplicates")
-    sets = saved(shared_shingles(documents, similarity, part_count(documents.sparkSession, 1)), "near-duplicates")
+    sets = saved(shared_shingles(documents, similarity, part_count(documents, 1)), "near-duplicates")
     roots = linked_sets(sets, similarity)
     firsts = keys.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     if roots is not None:

@@ -6,7 +6,9 @@ A corpus has no single suffix array here. Its texts are compared where copies ca
    windows have equal anchors, so anchors that occur once rule out their windows. All occurrences of
    an anchor are dealt to one part by hash.
 2. Around an anchor that occurs again, the surroundings in which a repeated window could lie decide.
-   Where they are equal as a whole, everything in them is repeated. The others are gathered as text.
+   Where they are equal at two places, everything in them is repeated. Of the others, only those go on
+   that share one of a few longer stretches around the anchor, as any repeated window holds one of
+   these. They are gathered as text.
 3. For these, each part sorts all suffixes and finds, for every position, the longest match that
    begins earlier and the longest that begins later: the better of the two neighbours in suffix
    order that have a smaller (or a greater) position. Matches of ``length`` bytes are repeats.
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopmarts.llm.batches import concat, dealt, flat, mix, pieces, powers
 from shopmarts.llm.corpus import part_count, saved, table
@@ -27,6 +30,8 @@ from shopmarts.llm.corpus import part_count, saved, table
 LENGTH = 200
 ANCHOR = 64
 BLOCK_ANCHORS = 500_000
+BLOCK_SURROUNDINGS = 150
+STRETCHES = 4
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
@@ -42,13 +47,18 @@ def sliding(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Hash, place and text of each anchor, and start, end and hash of its surroundings inside the text."""
+    """Of each anchor its hash and text, start, end and hash of its surroundings inside the text, and its stretches.
+
+    A repeated window holds the anchor and the bytes before and after it in some proportion. For each
+    of a few proportions, the stretch is what every such window has in common; its hash is 0 where the
+    text is too short for one.
+    """
     run = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers(len(data)), out=run[1:])
     inverse = powers(len(data) + 1, inverse=True)
     windows = len(data) - length + 1
     if windows <= 0:
-        return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4, np.empty(0, np.uint64))
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64), np.empty((0, STRETCHES), np.uint32)
     hashes = mix((run[ANCHOR:] - run[:-ANCHOR]) * inverse[:len(data) - ANCHOR + 1])
     width = length - ANCHOR + 1
     least = sliding(hashes, width, np.minimum)
@@ -59,32 +69,39 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     inside = (at + ANCHOR <= offsets[owner + 1]) & (end - start >= length)
     at, owner, start, end = at[inside], owner[inside], start[inside], end[inside]
     around = mix((run[end] - run[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return hashes[at], at, owner, start, end, around
-
-
-def repeated_anchors(texts: DataFrame, length: int, keep_first: bool, parts: int) -> DataFrame:
-    """Anchors that occur again, packed by part of the texts' keys: keys, starts, ends, hashes, kinds.
-
-    Start and end are those of the surroundings in the text. Kinds: 0 if no other surroundings are
-    equal, 1 if some are and come earlier, 2 if this is the first of equal ones and stands for them in
-    the comparison with others, 3 if it is the first and there are no others. With ``keep_first``,
-    surroundings at one place of one key count once, as they can't come before themselves: rows that
-    share a key have them too, and so have several equal anchors in a short text.
+    spare = length - ANCHOR
+    step, stretches = -(-spare // STRETCHES), np.zeros((len(at), STRETCHES), np.uint32)
+    for i in range(STRETCHES):
+        first, last = at - i * step, at + ANCHOR + max(spare - (i + 1) * step, 0)
+        whole = np.flatnonzero((first >= offsets[owner]) & (last <= offsets[owner + 1]))
+        first, last = first[whole], last[whole]
+        stretches[whole, i] = mix((run[last] - run[first]) * inverse[first] + np.uint64(i)) >> np.uint64(32) | np.uint64(1)
+    return hashes[at], owner, start, end, around, stretches
+
+
+def repeated_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
+    """Anchors with copies, packed by part of the texts' keys: keys, starts, ends, hashes, kinds.
+
+    Start and end are those of the surroundings in the text. Surroundings at one place of one key count
+    once: rows that share a key have them too, and so have several equal anchors in a short text. Kinds:
+    0 if no other surroundings are equal, but a repeated window can lie inside; 1 if some are equal and
+    come earlier; 2 if this is the first of equal ones and stands for them in the comparison with
+    others; 3 if it is the first and there is nothing to compare.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
         def block() -> pa.RecordBatch:
-            hashes, keys, starts, ends, around = (np.concatenate(x) for x in zip(*held, strict=True))
+            hashes, keys, starts, ends, around, stretches = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
-            return dealt((hashes % np.uint64(parts)).astype(np.int64), hashes=hashes, keys=keys, starts=starts, ends=ends, around=around)
+            return dealt((hashes % np.uint64(parts)).astype(np.int64), hashes=hashes, keys=keys, starts=starts, ends=ends, around=around, stretches=stretches)
 
         for piece in pieces(batches):
             data, offsets = flat(piece.column("text"))
-            hashes, _, owner, start, end, around = anchors(data, offsets, length)
+            hashes, owner, start, end, around, stretches = anchors(data, offsets, length)
             keys = piece.column("key").to_numpy(zero_copy_only=False)[owner]
-            held.append((hashes, keys, start - offsets[owner], end - offsets[owner], around))
+            held.append((hashes, keys, start - offsets[owner], end - offsets[owner], around, stretches))
             if sum(len(h[0]) for h in held) > BLOCK_ANCHORS:
                 yield block()
         if held:
@@ -93,24 +110,28 @@ def repeated_anchors(texts: DataFrame, length: int, keep_first: bool, parts: int
     def compare(group: pa.Table) -> pa.Table:
         hashes, around = concat(group.column("hashes"), np.uint64), concat(group.column("around"), np.uint64)
         keys, starts, ends = (concat(group.column(c), np.int64) for c in ("keys", "starts", "ends"))
+        stretches = concat(group.column("stretches"), np.uint32).reshape(-1, STRETCHES)
         order = np.argsort(hashes)
         same = hashes[order[1:]] == hashes[order[:-1]]
-        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[(np.append(same, False) | np.append(False, same))[:len(order)]]
         order = order[np.lexsort((starts[order], keys[order], around[order], hashes[order]))]
-        hashes, around, keys, starts, ends = (x[order] for x in (hashes, around, keys, starts, ends))
-        several = np.zeros(len(hashes), bool)  # anchors that share their surroundings' place: repeats can lie inside
-        if keep_first and len(hashes):
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1]) | (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1]))
-            several = np.diff(np.append(np.flatnonzero(new), len(new))) > 1
-            hashes, around, keys, starts, ends = (x[new] for x in (hashes, around, keys, starts, ends))
+        hashes, around, keys, starts, ends, stretches = (x[order] for x in (hashes, around, keys, starts, ends, stretches))
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1]) | (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1]))[:len(hashes)]
+        inside = np.diff(np.append(np.flatnonzero(new), len(new))) > 1  # several anchors at one place
+        hashes, around, keys, starts, ends, stretches = (x[new] for x in (hashes, around, keys, starts, ends, stretches))
         same = (hashes[1:] == hashes[:-1]) & (around[1:] == around[:-1])
         follows, leads = np.append(False, same)[:len(hashes)], np.append(same, False)[:len(hashes)]
-        _, anchor = np.unique(hashes, return_inverse=True)
-        mixed = np.bincount(anchor, weights=~follows)[anchor] > 1  # the anchor has different surroundings
-        kinds = np.where(follows, 1, np.where(leads, np.where(mixed | several, 2, 3), 0)).astype(np.int8)
+        lone = np.flatnonzero(~follows)
+        for i in range(STRETCHES):
+            code = hashes[lone] ^ stretches[lone, i]  # of one anchor, these differ just when the stretches do
+            _, at, n = np.unique(code, return_inverse=True, return_counts=True)
+            inside[lone] |= (n[at] > 1) & (stretches[lone, i] > 0)
+        kinds = np.where(follows, 1, np.where(leads, np.where(inside, 2, 3), 0)).astype(np.int8)
+        useful = (kinds > 0) | inside
+        keys, starts, ends, hashes, kinds = (x[useful] for x in (keys, starts, ends, hashes, kinds))
         return pa.Table.from_batches([dealt(np.abs(keys % parts), keys=keys, starts=starts, ends=ends, hashes=hashes, kinds=kinds)])
 
-    return (texts.mapInArrow(deal, "part int, hashes binary, keys binary, starts binary, ends binary, around binary").groupBy("part")
+    return (texts.mapInArrow(deal, "part int, hashes binary, keys binary, starts binary, ends binary, around binary, stretches binary").groupBy("part")
             .applyInArrow(compare, "part int, keys binary, starts binary, ends binary, hashes binary, kinds binary"))
 
 
@@ -133,8 +154,8 @@ def spans_by_text(packed: DataFrame) -> DataFrame:
 def suffix_order(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions with ``length`` bytes before their end, in suffix order, and each one's rank in it.
 
-    Ranks by the first bytes are doubled step by step up to ``length`` bytes; suffixes equal that far
-    share a rank. ``ends`` is where the text of each position ends.
+    Ranks by the first bytes are joined, two or three at a time, to ranks by more, up to ``length``
+    bytes; suffixes equal that far share a rank. ``ends`` is where the text of each position ends.
     """
     room = ends - np.arange(len(data))
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
@@ -143,12 +164,15 @@ def suffix_order(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
         first = (first << np.uint64(8)) | padded[i:i + len(data)]
     rank, depth = np.unique(first, return_inverse=True)[1].astype(np.uint64), 8
     while depth < length:
-        step = min(depth, length - depth)
-        at = np.flatnonzero(room >= depth + step)
-        joined = (rank[at] << np.uint64(32)) | rank[at + step]
+        ways, bits = (3, 21) if rank.max(initial=0) < 1 << 21 else (2, 32)
+        reach = min(ways * depth, length)
+        at = np.flatnonzero(room >= reach)
+        joined = rank[at]
+        for i in range(1, ways):
+            joined = (joined << np.uint64(bits)) | rank[at + min(i * depth, reach - depth)]
         rank = np.zeros(len(data), np.uint64)
         rank[at] = np.unique(joined, return_inverse=True)[1]
-        depth += step
+        depth = reach
     at = np.flatnonzero(room >= length)
     order = at[np.argsort(rank[at], kind="stable")]
     return order, rank[order]
@@ -165,7 +189,7 @@ def factor_matches(order: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def surroundings(texts: DataFrame, spans: DataFrame, parts: int) -> DataFrame:
-    """The text around anchors whose surroundings differ: part (by anchor), key, start, around."""
+    """The text around anchors whose surroundings differ: part (by anchor), anchor (its hash), key, start, around."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -174,18 +198,19 @@ def surroundings(texts: DataFrame, spans: DataFrame, parts: int) -> DataFrame:
                 starts, ends, hashes, kinds = (np.frombuffer(x.as_buffer(), t) for x, t in zip(packed, (np.int64, np.int64, np.uint64, np.int8), strict=True))
                 raw = text.as_buffer()
                 for i in np.flatnonzero((kinds == 0) | (kinds == 2)):
-                    rows.append((int(hashes[i] % np.uint64(parts)), key.as_py(), int(starts[i]), raw[int(starts[i]):int(ends[i])].to_pybytes()))
+                    rows.append((int(hashes[i] % np.uint64(parts)), int(hashes[i].view(np.int64)), key.as_py(), int(starts[i]), raw[int(starts[i]):int(ends[i])].to_pybytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                                                 ["part", "key", "start", "around"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                                                 ["part", "anchor", "key", "start", "around"])
 
-    return texts.join(spans, "key").mapInArrow(cut, "part int, key long, start long, around binary")
+    return texts.join(spans, "key").mapInArrow(cut, "part int, anchor long, key long, start long, around binary")
 
 
 def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> DataFrame:
     """Repeated windows found in surroundings, as packed spans by part of the keys: keys, starts, ends."""
 
-    def search(group: pa.Table) -> pa.Table:
+    def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and places of the windows that repeat in the surroundings of a few anchors."""
         sizes = np.array([len(x.as_buffer()) for x in group.column("around")])
         data, bounds = concat(group.column("around"), np.uint8), np.concatenate([[0], np.cumsum(sizes)])
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -199,10 +224,17 @@ def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> Dat
         rank, text, place = rank[new], text[new], place[new]
         earlier, later = factor_matches(place, rank)
         hit = earlier if keep_first else earlier | later
-        text, place = text[hit], place[hit]
+        return text[hit], place[hit]
+
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("anchor")
+        anchor = group.column("anchor").to_numpy()
+        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        cuts = [*starts[np.unique(np.searchsorted(starts, np.arange(0, len(anchor), BLOCK_SURROUNDINGS)).clip(max=len(starts) - 1))].tolist(), len(anchor)]
+        text, place = (np.concatenate(x) for x in zip(*(compare(group.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
         by_text = np.lexsort((place, text))
         text, place = text[by_text], place[by_text]
-        first = np.append(True, (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1))[:len(text)]
+        first = np.append(True, (text[1:] != text[:-1]) | (place[1:] > place[:-1] + 1))[:len(text)]
         last = np.append(first[1:], True)[:len(text)]
         return pa.Table.from_batches([dealt(np.abs(text[first] % parts), keys=text[first], starts=place[first], ends=place[last] + length)])
 
@@ -211,8 +243,8 @@ def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> Dat
 
 def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Where each text (key, text) has bytes of repeated windows: key, starts, ends (packed, may overlap)."""
-    parts = part_count(texts.sparkSession)
-    found = saved(spans_by_text(repeated_anchors(texts, length, keep_first, parts)), "repeated-passages")
+    parts = part_count(texts)
+    found = saved(spans_by_text(repeated_anchors(texts, length, parts)), "repeated-passages")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,36 +269,71 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[first], ends[np.append(first[1:], True)[:len(ends)]]
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
-    """All columns of the documents, with removed (spans of bytes in the old text) and kept (the other bytes).
-
-    Every byte covered by a string of ``length`` bytes that also starts earlier, in another row or the
-    same one, goes; rows have a fixed order that follows from a hash of doc_id and text, and of rows
-    equal in both any one is the first. Without
-    ``keep_first``, strings that start again later go too, so that no copy stays. Null counts as empty. ``kept`` is binary, as a cut can fall inside a character.
-    """
-    keyed = documents.withColumn("_row_key", F.xxhash64(*[F.col(f"`{c}`") for c in ("doc_id", "text")]))
-    texts = keyed.select(F.col("_row_key").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(texts, length, keep_first).withColumnsRenamed({"key": "_row_key", "starts": "_starts", "ends": "_ends"})
-    joined = keyed.join(spans, "_row_key", "left")
-    copy = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key")) > 1 if keep_first else F.lit(False)
-    joined = joined.withColumn("_copy", copy).drop("_row_key")
-    names = documents.columns
+def cut_documents(documents: DataFrame, length: int, keep_first: bool, whole_characters: bool = False) -> DataFrame:
+    """Every document as row (a struct), with removed (spans of bytes in the old text) and kept (the other bytes)."""
+    key = F.xxhash64("row.doc_id", "row.text")
+    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).withColumn("key", key)
+    texts = keyed.select("key", F.coalesce("row.text", F.lit("")).alias("text"))
+    joined = keyed.join(repeated_spans(texts, length, keep_first), "key", "left")
+    same = Window.partitionBy("key")
+    copy = F.row_number().over(same.orderBy("key")) > 1 if keep_first else F.count(F.lit(1)).over(same) > 1
+    joined = joined.select("row", F.col("row.text").alias("text"), "starts", "ends", copy.alias("copy"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             removed, kept = [], []
-            for text, starts, ends, copy in zip(*(piece.column(c) for c in ("text", "_starts", "_ends", "_copy")), strict=True):
+            for text, starts, ends, copy in zip(*(piece.column(c) for c in ("text", "starts", "ends", "copy")), strict=True):
                 raw = text.as_buffer() if text.is_valid else pa.py_buffer(b"")
                 a, b = (np.frombuffer(b"".join(x.as_py() or ()), np.int64) for x in (starts, ends))
                 a, b = ([0], [raw.size]) if copy.as_py() and raw.size >= length else (x.tolist() for x in merged(a, b))
+                if whole_characters and a:
+                    a, b = widened(raw, a, b)
                 removed.append([{"start": x, "end": y} for x, y in zip(a, b, strict=True)])
                 kept.append(b"".join([raw[x:y].to_pybytes() for x, y in zip([0, *b], [*a, raw.size], strict=True)]))
-            spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in names), pa.array(removed, spans_type), pa.array(kept, pa.binary())], [*names, "removed", "kept"])
+            spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(removed, spans), pa.array(kept, pa.binary())], ["row", "removed", "kept"])
 
-    schema = documents.schema.simpleString()[len("struct<"):-1]
-    return joined.mapInArrow(cut, ", ".join(filter(None, [schema, "removed array<struct<start:bigint,end:bigint>>", "kept binary"])))
+    spans = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    schema = T.StructType([joined.schema["row"], T.StructField("removed", spans), T.StructField("kept", T.BinaryType())])
+    return joined.mapInArrow(cut, schema)
+
+
+def widened(raw: pa.Buffer, starts: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
+    """Spans that also take the characters of which they hold a part; those that come to touch are joined."""
+    data = np.frombuffer(raw, np.uint8)
+    inner = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+    for i in range(len(starts)):
+        while inner(starts[i]):
+            starts[i] -= 1
+        while inner(ends[i]):
+            ends[i] += 1
+    return tuple(x.tolist() for x in merged(np.array(starts), np.array(ends)))
+
+
+def without_repeats(documents: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
+    """All columns of the documents, with removed (spans of bytes in the old text) and kept (the other bytes).
+
+    Every byte covered by a string of ``length`` bytes that also starts earlier, in another row or the
+    same one, goes; rows have a fixed order that follows from a hash of doc_id and text, and of rows
+    equal in both any one is the first. Without ``keep_first``, strings that start again later go too,
+    so that no copy stays. Null counts as empty. ``kept`` is binary, as a cut can fall inside a
+    character. Columns named removed or kept give way to the new ones. A text is held whole by one
+    task, which takes about 60 times its size in memory.
+    """
+    others = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in ("removed", "kept")]
+    return cut_documents(documents, length, keep_first).select(*others, "removed", "kept")
+
+
+def shortened(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents without strings of ``length`` bytes that stand earlier already; texts left empty by this go.
+
+    A cut takes the whole of a character of which it meets a part. n_chars follows the text, where there is one.
+    """
+    cut = cut_documents(documents, length, True, whole_characters=True)
+    changed, text = F.size("removed") > 0, F.col("kept").cast("string")
+    new = {"text": text} | ({"n_chars": F.char_length(text).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
+    columns = [(F.when(changed, new[c]).otherwise(F.col(f"row.`{c}`")) if c in new else F.col(f"row.`{c}`")).alias(c) for c in documents.columns]
+    return cut.where(~changed | (F.octet_length("kept") > 0)).select(*columns)
 
 
 def passage_removal(documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -81,6 +81,34 @@ def test_repeated_passages_equal_all_windows(documents, nothing):
     assert repeated_passages.passage_removal(nothing).count() == 0
 
 
+def test_short_texts_with_inner_repeats_equal_all_windows(spark):  # noqa: F811
+    """Texts a little longer than the window, in which shorter strings repeat, some of them as copies or equal rows."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    texts = []
+    for _ in range(250):
+        inner = letters(rng.randint(64, 120))
+        text = letters(rng.randint(0, 60)) + inner + letters(rng.randint(0, 40)) + inner + letters(rng.randint(0, 90))
+        texts += [text, *([letters(30) + text[rng.randint(0, 30):] + letters(20)] if rng.random() < 0.2 else [])]
+    rows = [*enumerate(texts), (3, texts[3]), (4, texts[4]), (4, texts[4])]
+    counts = collections.Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
+    gone = {i: len({x for k in range(len(t) - 199) if counts[t[k:k + 200]] > 1 for x in range(k, k + 200)}) for i, t in rows}
+    found = repeated_passages.passage_removal(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and {r["doc_id"]: r["n_removed"] for r in found} == gone
+
+
+def test_cuts_spare_whole_characters_and_clashing_columns(spark):  # noqa: F811
+    """The passage begins and ends inside other characters; one of the texts holds a replacement character of its own."""
+    passage = "é".join(random.Random(2).choices(["word", "other", "third", "last"], k=60))
+    texts = ["ab\ufffd " + passage + " tail", "ä" + passage + "ö end", "unique text"]
+    docs = spark.createDataFrame([(i, t, len(t), "r", 1) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int, removed string, `a column` int")
+    found = {r["doc_id"]: r for r in repeated_passages.shortened(docs).collect()}
+    assert sorted(found) == [0, 1, 2] and found[2]["text"] == texts[2] and found[0]["removed"] == "r" and found[0]["a column"] == 1
+    assert {found[0]["text"], found[1]["text"]} in ({texts[0], "äö end"}, {"ab\ufffd  tail", texts[1]})
+    assert all(r["n_chars"] == len(r["text"]) for r in found.values())
+    assert repeated_passages.without_repeats(docs).columns == ["doc_id", "text", "n_chars", "a column", "removed", "kept"]
+
+
 def test_keeping_the_first_copy_leaves_every_window_once(documents):
     kept = repeated_passages.without_repeats(documents)
     assert kept.columns[:6] == documents.columns
@@ -157,6 +185,17 @@ def test_bpe_equals_the_tokenizers_library(spark):  # noqa: F811
         assert r["decoded"] == other.decode(ids, skip_special_tokens=False)
 
 
+def test_words_around_the_length_bound_equal_the_library(spark):  # noqa: F811
+    """Words of 39 to 41 bytes, both in the lexicon and unseen."""
+    other = pytest.importorskip("tokenizers").Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [" ".join([c * (n // len(c.encode()))] * 3) for n in (38, 39, 40, 41, 42) for c in ("-", "x", "ж")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for words in ([], bpe.frequent_words(docs)):
+        for r in bpe.encoded(docs, vocabulary, bpe.compile_lexicon(words, vocabulary)).collect():
+            assert np.frombuffer(r["ids"], "<u4").tolist() == other.encode(texts[r["doc_id"]], add_special_tokens=False).ids
+
+
 def test_nearest_equals_all_products(spark):  # noqa: F811
     rng = np.random.default_rng(3)
     vectors = rng.integers(-20, 20, (400, 6))
