@@ -8,7 +8,6 @@ Every stage works on all that the one before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopmarts.llm import bpe, decontamination, language_id, near_duplicates, repeated_passages
 from shopmarts.llm.corpus import saved, table
@@ -26,15 +25,7 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes and more that stand elsewhere already; emptied ones go."""
-    cut = repeated_passages.without_repeats(docs)
-    changed = F.size("removed") > 0
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))  # a cut can halve a character
-    text = F.when(changed, whole).otherwise(F.col("text"))
-    columns = {"text": text} | ({"n_chars": F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    left = cut.where(~changed | (F.octet_length("kept") > 0))
-    for name, value in columns.items():
-        left = left.withColumn(name, value)
-    return left.select(docs.columns)
+    return repeated_passages.shortened(docs)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
