@@ -11,6 +11,7 @@ from shopmarts.plans.context import run_date, ledger_inputs, sources
 from shopmarts.session import publish_root
 
 LEDGER_TABLE = "item_ledger"
+LEDGER_SOURCES = ("order_lines", "shipment_lines", "return_lines", "shop_orders")  # its change logs
 
 
 def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +88,16 @@ def refresh_ledger(spark: SparkSession, data_dir: str, partition_by: tuple[str,
     """Rebuild the ledger and publish it as the keyed table ``item_ledger``; returns its contents.
 
     The new contents go to a fresh folder under the session's publishing
-    root; the table is repointed only after the write succeeded. At large
+    root; readers see them only after the write succeeded. At large
     sizes pass ``partition_by=("order_yearmonth",)`` so BI reads prune by month.
-    The change logs are checked first (NULL keys, two different rows with one
+    The ledger's change logs are checked first (NULL keys, two different rows with one
     key and version), and a failing check stops the refresh before anything is
     written; ``validate=False`` skips this.
     """
     if validate:
         from shopmarts.plans.quality import validate_sources
 
-        validate_sources(spark, data_dir)
+        validate_sources(spark, data_dir, LEDGER_SOURCES)
     rows = marts.item_ledger(ledger_inputs(sources(spark, data_dir)), run_date(spark), one_per_key=True)
     refresh.full_refresh(spark, rows, table, L.LEDGER_SCHEMA, publish_root(spark),
                          partition_by=partition_by, sort_by=["project", "store_name", "order_item_id"])

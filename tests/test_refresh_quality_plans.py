@@ -75,6 +75,57 @@ def test_truncate_partitioned_table_and_required_columns(spark):
         refresh.insert_select(rows.withColumn("project", F.lit(None).cast("string")), "ledger_q", LEDGER_SCHEMA)
 
 
+def test_partitions_may_come_and_go_between_refreshes(spark):
+    root = tempfile.mkdtemp(prefix="publish-")
+    schema = spark.range(1).selectExpr("id", "'a' AS month").schema
+    for last, parts in ((3, ()), (5, ("month",)), (7, ()), (9, ("month",))):
+        reader = spark.table("states") if spark.catalog.tableExists("states") else None
+        before = reader.count() if reader else None
+        refresh.full_refresh(spark, spark.range(last).selectExpr("id", "string(id % 3) AS month"), "states", schema, root, partition_by=parts)
+        assert spark.table("states").count() == last and spark.table("states").columns == ["id", "month"]
+        assert reader is None or reader.count() == before  # a query that has begun keeps its state
+    shown = refresh.shown_table(spark, "states")
+    new = spark.createDataFrame([(100, "1"), (101, "new /=")], "id long, month string")
+    refresh.replace_partitions(new, "states", schema, root, "month", ["1", "2", "new /="], notes={"seen": "7"})
+    assert {(r.id, r.month) for r in spark.table("states").collect()} == {(0, "0"), (3, "0"), (6, "0"), (100, "1"), (101, "new /=")}
+    assert refresh.properties(spark, "states")["seen"] == "7" and spark.table(shown).count() == 9
+    refresh.replace_partitions(new.where("id < 0"), "states", schema, root, "month", ["0"])
+    assert {r.id for r in spark.table("states").collect()} == {100, 101}
+
+
+def test_a_stop_at_any_step_leaves_a_complete_state(spark, monkeypatch):
+    root, schema = tempfile.mkdtemp(prefix="publish-"), spark.range(1).schema
+    refresh.full_refresh(spark, spark.range(4), "steps", schema, root, partition_by=[])
+    for step in ("_write", "create_table", "show_table"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            def stop(*_, **__):
+                raise InterruptedError
+
+            patched.setattr(refresh, step, stop)
+            refresh.full_refresh(spark, spark.range(9), "steps", schema, root)
+        assert spark.table("steps").count() == 4
+
+
+def test_a_plain_table_with_the_name_is_kept(spark):
+    root, schema = tempfile.mkdtemp(prefix="publish-"), spark.range(1).schema
+    refresh.create_table(spark, "plain", schema, f"{root}/plain")
+    refresh.insert_select(spark.range(2), "plain", schema)
+    refresh.full_refresh(spark, spark.range(5), "plain", schema, root)
+    assert spark.table("plain").count() == 5
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("plain_") and spark.table(t.name).count() == 2]
+    assert len(kept) == 1
+
+
+def test_a_repeated_batch_is_inserted_once(spark):
+    root, schema = tempfile.mkdtemp(prefix="table-"), spark.range(1).schema
+    refresh.create_table(spark, "batches", schema.add("batch", "string"), f"{root}/batches", ["batch"])
+    schema = spark.range(1).schema
+    refresh.insert_select(spark.range(3), "batches", schema, batch="monday")
+    for _ in range(2):
+        refresh.insert_select(spark.range(10, 14), "batches", schema, batch="it's tuesday")
+    assert spark.table("batches").count() == 7
+
+
 def test_validate_sources_fails_on_clashing_versions(spark):
     src_dir, data_dir = scale_dir("sf0.001"), tempfile.mkdtemp(prefix="clash-")
     for name in os.listdir(src_dir):
