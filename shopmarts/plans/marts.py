@@ -45,7 +45,7 @@ class MarketingInputs:
     affiliate_commissions: DataFrame
     group_views: DataFrame
     store_views: DataFrame
-    _cache: dict = field(default_factory=dict, repr=False)
+    _cache: dict = field(default_factory=dict, init=False, repr=False)
 
     def _memo(self, name, build):
         if name not in self._cache:

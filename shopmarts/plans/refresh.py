@@ -121,7 +121,13 @@ def keyed_write(df: DataFrame, path: str, key: Sequence[str], order_by: str | Se
 
 
 def _write(rows: DataFrame, location: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
-    """Write to a new folder. Each task writes its share of every partition, as one hot month would be too much for a task."""
+    """Write to a new folder.
+
+    Rows of a partition are brought together, so that it has few files; adaptive execution splits one
+    that is too much for a task.
+    """
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     if sort_by or partition_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
