@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.functions import dates
-from shopmarts.operators.lookups import broadcast_if_small
+from shopmarts.operators.lookups import is_small
 
 LABELS = ["week_from_to", "yearweek", "yearmonth", "yearquarter", "month_year", "year"]
 CALENDAR_COLUMNS = ["date", *LABELS, "days_in_month"]
@@ -49,11 +50,16 @@ def calendar_from_span(spark: SparkSession, span_source: DataFrame, date_col: st
     return build_calendar(spark, row["lo"], row["hi"])
 
 
-def with_date_parts(df: DataFrame, calendar: DataFrame, date_col: str, prefix: str = "",
+def with_date_parts(df: DataFrame, calendar: DataFrame, dates: str | Mapping[str, str],
                     labels: list[str] | None = None) -> DataFrame:
-    """Add calendar labels for ``date_col`` as ``<prefix><label>`` columns (NULL when absent)."""
-    labels = LABELS if labels is None else labels
-    dim = calendar.select(F.col("date").alias("__cal_date"),
-                          *[F.col(l).alias(f"{prefix}{l}") for l in labels])
-    joined = df.join(broadcast_if_small(dim), F.col(date_col) == F.col("__cal_date"), "left")
-    return joined.drop("__cal_date")
+    """Add calendar labels for one or several date columns (NULL when absent).
+
+    ``dates`` is a column, whose labels keep their names, or maps columns to the prefixes of their
+    labels. The calendar's size is checked once for all.
+    """
+    labels, dates = LABELS if labels is None else labels, {dates: ""} if isinstance(dates, str) else dates
+    small = is_small(calendar)
+    for column, prefix in dates.items():
+        dim = calendar.select(F.col("date").alias("__cal_date"), *[F.col(c).alias(f"{prefix}{c}") for c in labels])
+        df = df.join(F.broadcast(dim) if small else dim, F.col(column) == F.col("__cal_date"), "left").drop("__cal_date")
+    return df

@@ -6,11 +6,14 @@ line versions already hash-partitions the lines on that key, so the movement
 join shuffles only the (narrow) movements. Revenue is prorated per row with
 exact cent arithmetic, then the rows are shuffled once by order to attach the
 order attributes, and the calendar labels are added last by broadcast joins.
+A line with very many movements, or an order with very many lines, is spread
+over several tasks in both joins.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from pyspark.sql import types as T
 from shopmarts import rulesets as R
 from shopmarts.functions import money
 from shopmarts.functions.dates import local_date
+from shopmarts.operators import skew
 from shopmarts.operators.calendar import with_date_parts
 from shopmarts.operators.versions import latest_by_key
 from shopmarts.sources.schemas import MONEY, PRICE, VERSIONED_KEYS
@@ -97,19 +101,44 @@ def movements(shipment_lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     return ships.unionByName(rets)
 
 
-def expand_lines(lines: DataFrame, moves: DataFrame, offset_hours: int = R.LEDGER_OFFSET_HOURS) -> DataFrame:
+@dataclass
+class HotKeys:
+    """Lines with very many movements (project, order_item_id) and orders with very many lines (project, order_id)."""
+
+    lines: DataFrame | None = None
+    orders: DataFrame | None = None
+
+
+def find_hot_keys(order_lines: DataFrame, shipment_lines: DataFrame, return_lines: DataFrame, bound: int | None = None) -> HotKeys:
+    """Hot keys of the ledger's two joins, counted in one job over the key columns of the change logs."""
+    of = lambda log, kind, key: log.select(F.lit(kind).alias("kind"), "project", F.col(key).alias("id"))
+    hot = skew.hot_keys(of(order_lines, "order", "order_id").unionByName(of(shipment_lines, "line", "order_item_id"))
+                        .unionByName(of(return_lines, "line", "order_item_id")), bound)
+    kinds = {r["kind"] for r in hot.select("kind").collect()} if hot is not None else ()
+    of_kind = lambda kind, key: hot.where(F.col("kind") == kind).select("project", F.col("id").alias(key), "slices") if kind in kinds else None
+    return HotKeys(of_kind("line", "order_item_id"), of_kind("order", "order_id"))
+
+
+def expand_lines(lines: DataFrame, moves: DataFrame, offset_hours: int = R.LEDGER_OFFSET_HOURS,
+                 hot: DataFrame | None = None) -> DataFrame:
     """Join lines to their movements (one row per movement, or one row without any).
 
     Adds the movement id as text (empty when absent or 0), the row kind, the
     movement quantity, signed quantity and signed unit cost, and the business
-    days of the order and of the movement.
+    days of the order and of the movement. Movements of ``hot`` lines are dealt to slices.
     """
+    columns, same_slice = [c for c in lines.columns if c != "cost"], F.lit(True)
+    if hot is not None:
+        moves = skew.sliced(moves, hot, F.struct("shipment_item_id", "type"))
+        # A line goes only where it has movements, as it would seem to have none elsewhere.
+        filled = moves.join(F.broadcast(hot), ["project", "order_item_id"], "left_semi").select("project", "order_item_id", skew.SLICE).distinct()
+        lines, same_slice = skew.in_slices(lines, filled), F.col(skew.SLICE) == F.col("__m_slice")
     m = moves.select(F.col("project").alias("__m_project"), F.col("order_item_id").alias("__m_item"),
                      F.col("shipment_item_id").alias("__m_id"), F.col("type").alias("__m_type"),
                      F.col("qty").alias("__m_qty"), F.col("created_at").alias("__m_created"),
-                     F.lit(True).alias("__m_matched"))
+                     F.lit(True).alias("__m_matched"), *([F.col(skew.SLICE).alias("__m_slice")] if hot is not None else []))
     joined = lines.join(m, (F.col("project") == F.col("__m_project"))
-                        & (F.col("order_item_id") == F.col("__m_item")), "left")
+                        & (F.col("order_item_id") == F.col("__m_item")) & same_slice, "left")
     matched = F.col("__m_matched").isNotNull()
     kind = (F.when(~matched, F.lit(NO_MOVEMENT))
             .when(F.col("__m_type") == SHIPMENT_TYPE_CODE, F.lit(SHIPMENT))
@@ -119,7 +148,7 @@ def expand_lines(lines: DataFrame, moves: DataFrame, offset_hours: int = R.LEDGE
     move_id = F.when(~matched | (F.col("__m_id") == 0), F.lit("")).otherwise(F.col("__m_id").cast("string"))
     # One projection: every derived column is computed from the joined row directly.
     return joined.select(
-        *[F.col(c) for c in lines.columns if c != "cost"],
+        *columns,
         kind.alias("shipment_type"),
         move_id.alias("shipment_item_id"),
         F.col("__m_qty").alias("movement_qty"),
@@ -181,41 +210,44 @@ def keep_one_per_ledger_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__key_rank", F.row_number().over(w)).where("__key_rank = 1").drop("__key_rank")
 
 
-def attach_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+def attach_order(items: DataFrame, orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Inner join to the current order on project and order id, adding its attributes.
 
     Lines whose order is missing are dropped. Adds the cost and margin
-    columns, the invoice method and the trimmed store name.
+    columns, the invoice method and the trimmed store name. Lines of ``hot`` orders are dealt to slices.
     """
     o = orders.select(F.col("project").alias("__o_project"), F.col("entity_id").alias("__o_id"),
                       *ORDER_ATTRIBUTES,
                       F.trim(F.col("store_name")).alias("__o_store"), "delivery_date")
-    joined = items.join(o, (F.col("project") == F.col("__o_project")) & (F.col("order_id") == F.col("__o_id")),
-                        "inner")
+    same_order = (F.col("project") == F.col("__o_project")) & (F.col("order_id") == F.col("__o_id"))
+    if hot is not None:
+        items = skew.sliced(items, hot, F.struct("order_item_id", "shipment_item_id"))
+        slices = skew.all_slices(hot).select(F.col("project").alias("__o_project"), F.col("order_id").alias("__o_id"), skew.SLICE)
+        o = skew.in_slices(o, slices).withColumnRenamed(skew.SLICE, "__o_slice")
+        same_order &= F.col(skew.SLICE) == F.col("__o_slice")
+    joined = items.join(o, same_order, "inner")
     return joined.withColumns({
         "real_cost": F.col("total_cost"),
         "fifo_cost": F.col("total_cost"),
         "invoice_method": F.col("payment_method"),
         "store_name": F.col("__o_store"),
-    }).drop("__o_project", "__o_id", "__o_store")
+    }).drop("__o_project", "__o_id", "__o_store", "__o_slice", skew.SLICE)
 
 
 def ledger_rows(lines: DataFrame, moves: DataFrame, orders: DataFrame, calendar: DataFrame,
                 as_of: dt.date, one_per_key: bool = False,
-                offset_hours: int = R.LEDGER_OFFSET_HOURS) -> DataFrame:
+                offset_hours: int = R.LEDGER_OFFSET_HOURS, hot: HotKeys = HotKeys()) -> DataFrame:
     """The item ledger in its 79 published columns.
 
     ``lines``, ``moves`` and ``orders`` are current versions
     (``current_order_lines``, ``movements``, current orders). With
     ``one_per_key`` the rows are reduced to one per published key, as the
-    refreshed table holds them.
+    refreshed table holds them. ``hot`` names the keys to spread.
     """
-    items = prorate(expand_lines(lines, moves, offset_hours))
+    items = prorate(expand_lines(lines, moves, offset_hours, hot.lines))
     if one_per_key:
         items = keep_one_per_ledger_key(items)
-    items = attach_order(items, orders)
-    items = with_date_parts(items, calendar, "order_created_at", "order_")
-    items = with_date_parts(items, calendar, "shipment_created_at", "shipment_")
-    items = with_date_parts(items, calendar, "delivery_date", "delivery_")
+    items = attach_order(items, orders, hot.orders)
+    items = with_date_parts(items, calendar, {"order_created_at": "order_", "shipment_created_at": "shipment_", "delivery_date": "delivery_"})
     items = items.withColumn("updated_at", F.lit(as_of))
     return items.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields])

@@ -215,6 +215,7 @@ class LedgerInputs:
 
 def item_ledger(inputs: LedgerInputs, as_of: dt.date, one_per_key: bool = False) -> DataFrame:
     """The item ledger in its 79 published columns; ``one_per_key`` gives the refreshed table's rows."""
+    hot = L.find_hot_keys(inputs.order_lines, inputs.shipment_lines, inputs.return_lines)
     return L.ledger_rows(inputs.lines(), inputs.movements(), inputs.orders(), inputs.date_parts,
-                         as_of, one_per_key=one_per_key)
+                         as_of, one_per_key=one_per_key, hot=hot)
 

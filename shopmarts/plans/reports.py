@@ -187,8 +187,7 @@ def coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive versions of each order.
 
-    Consecutive versions are paired within slices of the version range, so an order
-    with a huge number of versions is spread over several tasks.
+    An order with a huge number of versions is spread over several tasks.
     """
     key = list(VERSIONED_KEYS["shop_orders"])
     versions = sources(spark, data_dir)["shop_orders"].select(*key, "version", "status").distinct()

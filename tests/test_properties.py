@@ -109,8 +109,8 @@ def test_cent_allocation_matches_exact_decimals(spark):
 def test_consecutive_pairs_split_a_hot_key_correctly(spark):
     from shopmarts.operators.sequences import consecutive_pairs
 
-    # Made-up sequence: one hot key with 3000 steps spread over many slices, plus small keys.
-    rows = [("hot", v, f"s{v % 7}") for v in range(3000)] + [(f"k{i}", v, f"s{(i + v) % 3}")
+    # Made-up sequence: one hot key with 3000 steps of version numbers as long as real ones, plus small keys.
+    rows = [("hot", 173_500_000_000_000_000 + v * 86_400_000_007, f"s{v % 7}") for v in range(3000)] + [(f"k{i}", v, f"s{(i + v) % 3}")
                                                            for i in range(50) for v in range(3)]
     df = spark.createDataFrame(rows, "k string, v long, s string")
     expected = []
@@ -122,7 +122,7 @@ def test_consecutive_pairs_split_a_hot_key_correctly(spark):
     for reuse in ("true", "false"):
         spark.conf.set("spark.sql.exchange.reuse", reuse)
         try:
-            got = consecutive_pairs(df.repartition(16), ["k"], ["v"], "s", slice_width=200)  # 15 slices of the hot key
+            got = consecutive_pairs(df.repartition(16), ["k"], ["v"], "s", hot_rows=400)  # 15 slices of the hot key
             assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
         finally:
             spark.conf.unset("spark.sql.exchange.reuse")
@@ -186,3 +186,33 @@ def test_business_day_matches_python_across_time_zones(spark):
             assert got == [(s + dt.timedelta(hours=3)).date() for s in stamps], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", keep)
+
+
+def test_hot_lines_and_orders_are_spread_without_changing_the_ledger(spark, monkeypatch):
+    """One line gets very many movements and one order very many lines; both are copies of real rows with new numbers."""
+    from shopmarts.operators import ledger as L
+    from shopmarts.operators import skew
+    from shopmarts.plans import marts
+    from shopmarts.plans.context import ledger_inputs
+
+    inputs = ledger_inputs(Sources(spark, scale_dir("sf0.001")))
+    line = inputs.lines().join(inputs.shipment_lines, ["project", "order_item_id"], "left_semi").first()
+    numbers = spark.range(3000).select((F.col("id") + 10**9).alias("number"))
+    moved = inputs.shipment_lines.where(F.col("order_item_id") == line.order_item_id).limit(1).drop("shipment_item_id")
+    inputs.shipment_lines = inputs.shipment_lines.unionByName(moved.crossJoin(numbers.withColumnRenamed("number", "shipment_item_id")))
+    more = inputs.order_lines.where(F.col("order_item_id") == line.order_item_id).limit(1).drop("order_item_id").withColumn("is_last_edition", F.lit(1))
+    inputs.order_lines = inputs.order_lines.unionByName(more.crossJoin(numbers.withColumnRenamed("number", "order_item_id")))
+    assert L.find_hot_keys(inputs.order_lines, inputs.shipment_lines, inputs.return_lines) == L.HotKeys()
+    plain = marts.item_ledger(inputs, RUN_DATE, one_per_key=True).collect()
+    monkeypatch.setattr(skew, "HOT_ROWS", 500)
+    hot = L.find_hot_keys(inputs.order_lines, inputs.shipment_lines, inputs.return_lines)
+    assert hot.lines.first().order_item_id == line.order_item_id and hot.orders.first().order_id == line.order_id
+    items = skew.sliced(L.movements(inputs.shipment_lines, inputs.return_lines), hot.lines, F.col("shipment_item_id"))
+    assert items.where(F.col("order_item_id") == line.order_item_id).select(skew.SLICE).distinct().count() >= 12
+    for one_per_key in (True, False):
+        spread = marts.item_ledger(inputs, RUN_DATE, one_per_key=one_per_key).collect()
+        want = plain if one_per_key else None
+        if want is None:
+            monkeypatch.undo()
+            want = marts.item_ledger(inputs, RUN_DATE).collect()
+        assert sorted(map(repr, spread)) == sorted(map(repr, want))
