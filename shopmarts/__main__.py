@@ -52,7 +52,6 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--work", required=True, help="shared folder for the checkpoint, state and result")
     stream.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="run date (default: today)")
     stream.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
-    stream.add_argument("--buckets", type=int, default=64, help="hash buckets of the result table")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -66,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stream":
         spark = build_session(master=args.master)
         start = STREAMS[args.name]
-        options = dict(buckets=args.buckets, max_files=args.max_files, available_now=args.once)
+        options = dict(max_files=args.max_files, available_now=args.once)
         if args.name == "monthly_commission":
             query, _ = start(spark, *args.sources, args.work, args.as_of, **options)
         else:

@@ -31,7 +31,6 @@ from shopmarts.sources import schemas as S
 from shopmarts.sources.tables import table_path
 from shopmarts.streaming.upsert import LatestRowSink, RetractingAggregateSink, exact_file_glob, path_exists
 
-DEFAULT_BUCKETS = 64
 BATCH_BYTES = 16 << 30  # of source files in one micro-batch, so that a backlog is taken in portions
 
 
@@ -47,17 +46,15 @@ def _start(stream: DataFrame, sink, work: str, available_now: bool = True) -> St
     return writer.start()
 
 
-def start_current_orders(spark: SparkSession, source: str, work: str, buckets: int = DEFAULT_BUCKETS,
-                         max_files: int | None = None, available_now: bool = True):
+def start_current_orders(spark: SparkSession, source: str, work: str, max_files: int | None = None, available_now: bool = True):
     """Keep the newest version of every order (key: project, entity_id)."""
-    sink = LatestRowSink(spark, f"{work}/sink", S.VERSIONED_KEYS["shop_orders"], S.SHOP_ORDERS, buckets=buckets)
+    sink = LatestRowSink(spark, f"{work}/sink", S.VERSIONED_KEYS["shop_orders"], S.SHOP_ORDERS)
     return _start(_read_stream(spark, source, S.SHOP_ORDERS, max_files), sink, work, available_now), sink
 
 
-def start_reported_spend(spark: SparkSession, source: str, work: str, buckets: int = DEFAULT_BUCKETS,
-                         max_files: int | None = None, available_now: bool = True):
+def start_reported_spend(spark: SparkSession, source: str, work: str, max_files: int | None = None, available_now: bool = True):
     """Keep the latest reported spend per platform feed, store group and day."""
-    sink = LatestRowSink(spark, f"{work}/sink", S.VERSIONED_KEYS["ad_spend"], S.AD_SPEND, buckets=buckets)
+    sink = LatestRowSink(spark, f"{work}/sink", S.VERSIONED_KEYS["ad_spend"], S.AD_SPEND)
     return _start(_read_stream(spark, source, S.AD_SPEND, max_files), sink, work, available_now), sink
 
 
@@ -70,7 +67,7 @@ MOVEMENT_STATE = T.StructType([
 
 
 def start_ledger_movements(spark: SparkSession, shipments_source: str, returns_source: str, work: str,
-                           buckets: int = DEFAULT_BUCKETS, max_files: int | None = None,
+                           max_files: int | None = None,
                            available_now: bool = True):
     """Keep the newest version of every shipment and return line (one stream over both)."""
     ships = _read_stream(spark, shipments_source, S.SHIPMENT_LINES, max_files).select(
@@ -79,7 +76,7 @@ def start_ledger_movements(spark: SparkSession, shipments_source: str, returns_s
     rets = _read_stream(spark, returns_source, S.RETURN_LINES, max_files).select(
         "project", F.lit("return").alias("kind"), F.col("id").alias("movement_id"), "order_item_id",
         F.lit(RETURN_TYPE_CODE).alias("type"), "qty", "created_at", "version")
-    sink = LatestRowSink(spark, f"{work}/sink", ["project", "kind", "movement_id"], MOVEMENT_STATE, buckets=buckets)
+    sink = LatestRowSink(spark, f"{work}/sink", ["project", "kind", "movement_id"], MOVEMENT_STATE)
     return _start(ships.unionByName(rets), sink, work, available_now), sink
 
 
@@ -117,12 +114,11 @@ def daily_order_contribution(rows: DataFrame, min_date: str = R.MIN_ORDER_DATE,
                     .alias("grand_total_shipped")))
 
 
-def start_daily_orders(spark: SparkSession, source: str, work: str, buckets: int = DEFAULT_BUCKETS,
-                       max_files: int | None = None, available_now: bool = True):
+def start_daily_orders(spark: SparkSession, source: str, work: str, max_files: int | None = None, available_now: bool = True):
     """Keep daily order counts and value current as order versions stream in."""
     sink = RetractingAggregateSink(
         spark, f"{work}/sink", S.VERSIONED_KEYS["shop_orders"], ORDER_STATE, daily_order_contribution,
-        ["store_name", "date", "source_medium"], DAILY_ORDERS, count_col="orders", buckets=buckets)
+        ["store_name", "date", "source_medium"], DAILY_ORDERS, count_col="orders")
     stream = _read_stream(spark, source, S.SHOP_ORDERS, max_files).select(*ORDER_STATE_COLUMNS)
     return _start(stream, sink, work, available_now), sink
 
@@ -145,8 +141,7 @@ def keep_run_date(spark: SparkSession, work: str, as_of: dt.date) -> None:
         raise ValueError(f"the state in {work} was built as of {kept['as_of']}, not {as_of}: keep that date or use a new folder")
 
 
-def start_monthly_commission(spark: SparkSession, source: str, work: str, as_of: dt.date,
-                             buckets: int = DEFAULT_BUCKETS, max_files: int | None = None,
+def start_monthly_commission(spark: SparkSession, source: str, work: str, as_of: dt.date, max_files: int | None = None,
                              available_now: bool = True):
     """Keep monthly commission per store group current; ``as_of`` is fixed for as long as the state lives."""
     keep_run_date(spark, work, as_of)
@@ -158,7 +153,7 @@ def start_monthly_commission(spark: SparkSession, source: str, work: str, as_of:
 
     sink = RetractingAggregateSink(
         spark, f"{work}/sink", S.VERSIONED_KEYS["affiliate_commissions"], COMMISSION_STATE, contribute,
-        ["store_name", "yearmonth"], MONTHLY_COMMISSION, count_col="commissions", buckets=buckets)
+        ["store_name", "yearmonth"], MONTHLY_COMMISSION, count_col="commissions")
     stream = _read_stream(spark, source, S.AFFILIATE_COMMISSIONS, max_files).select(
         *COMMISSION_STATE.fieldNames())
     return _start(stream, sink, work, available_now), sink

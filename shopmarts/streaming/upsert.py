@@ -1,39 +1,27 @@
-"""Keyed upserts from Structured Streaming micro-batches into Parquet tables.
-
-Plain Parquet has no ``MERGE``, so a result table is laid out in hash buckets
-of its key (``__bucket=<n>`` folders). A micro-batch only rewrites the buckets
-its rows fall into, using dynamic partition overwrite; untouched buckets are
-never read or written.
-
-Exactly-once: for micro-batch ``epoch`` the new contents of every touched
-bucket are first computed from the previous state and written to a staging
-folder of the epoch's attempt, and a marker naming the attempt is written
-last. Only then are the buckets replaced. If the job stops anywhere in
-between, Structured Streaming replays the same epoch on restart: a completed
-attempt is re-applied as is (replacement is idempotent); otherwise a new
-attempt recomputes from the state, which the replacement step has not
-touched yet.
+"""Results kept up to date from Structured Streaming micro-batches, in Parquet.
+
+A micro-batch adds a folder with what it changed, so it writes as much as it brings, whatever the size
+of the result. Readers merge: the highest version of a key counts, and changes of sums are added up.
+After a number of batches one folder with the merged contents takes the place of all before it.
+
+Exactly-once: every attempt at a batch writes to a folder of its own, and a marker written last names
+the attempt that completed. What has no marker is never read. If the job stops anywhere, Structured
+Streaming replays the batch on restart: a completed one is skipped, any other is done afresh.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmarts.operators.versions import latest_by_key
 
-BUCKET = "__bucket"
-DONE_MARKER = "_epoch_done"
-
-
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a key (xxhash64, stable across runs and Spark versions)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+MERGE_AFTER = 50  # batches
 
 
 def exact_file_glob(path: str) -> str:
@@ -60,66 +48,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-class BucketedTable:
-    """A Parquet table split into hash buckets of ``key``, replaced bucket by bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType,
-                 buckets: int):
-        self.spark, self.path, self.key, self.schema, self.buckets = spark, path, list(key), schema, buckets
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """All rows (with their bucket column), or only those of ``buckets``."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.stored_schema)
-        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
-
-    def rows(self) -> DataFrame:
-        return self.read().drop(BUCKET)
+class ChangeFolders:
+    """One folder of changes for each micro-batch, with parts of different schemas that count together."""
 
-    def replace_buckets(self, staged: DataFrame) -> None:
-        """Replace every bucket present in ``staged``; other buckets stay as they are."""
-        (staged.select(*[f.name for f in self.stored_schema.fields])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType]):
+        self.spark, self.root, self.schemas = spark, root, schemas
 
+    def completed(self) -> list[str]:
+        """Folders to read, the merged one first: ``epoch=<n>/<attempt>``."""
+        return [r["folder"] for r in self._markers()]
 
-class EpochStage:
-    """Staging folders of one micro-batch and the marker naming its completed attempt.
-
-    Every attempt writes to a folder of its own, and the marker written last
-    names the attempt that completed, so a replay never overwrites or deletes
-    anything: it either reuses the completed attempt or starts a new one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, epoch: int):
-        self.spark, self.root = spark, f"{root}/epoch={epoch}"
-        self.attempt = self._completed_attempt() or uuid.uuid4().hex
-
-    def _completed_attempt(self) -> str | None:
-        markers = f"{self.root}/{DONE_MARKER}"
-        if not path_exists(self.spark, markers):
-            return None
+    def _markers(self) -> list:
+        if not path_exists(self.spark, f"{self.root}/markers"):
+            return []
         # Each attempt has a marker folder of its own: one that a stop left unfinished holds no row.
-        found = self.spark.read.schema("attempt string").option("recursiveFileLookup", True).parquet(markers)
-        return found.agg(F.min("attempt")).first()[0]
-
-    def part(self, name: str) -> str:
-        return f"{self.root}/attempt={self.attempt}/{name}"
-
-    def complete(self) -> bool:
-        return self._completed_attempt() == self.attempt
-
-    def mark_complete(self) -> None:
-        marker = self.spark.createDataFrame([(self.attempt,)], "attempt string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{DONE_MARKER}/{self.attempt}")
+        found = (self.spark.read.schema("epoch long, merged boolean, folder string").option("recursiveFileLookup", True)
+                 .parquet(f"{self.root}/markers").groupBy("epoch", "merged").agg(F.min("folder").alias("folder")))
+        last = found.where("merged").agg(F.max("epoch").alias("last"))
+        since = found.join(F.broadcast(last)).where("(merged AND epoch = last) OR (NOT merged AND epoch > coalesce(last, -1))")
+        return since.orderBy("epoch").collect()  # at most as many as batches between two merges
+
+    def has(self, epoch: int) -> bool:
+        return any(r["epoch"] >= epoch for r in self._markers())
+
+    def add(self, epoch: int, parts: Mapping[str, DataFrame], merged: bool = False) -> None:
+        """Write the changes of a batch, or with ``merged`` the contents up to it; they count from the end of this call."""
+        folder = f"epoch={epoch}/{uuid.uuid4().hex}"
+        for name, rows in parts.items():
+            rows.select(*self.schemas[name].fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
+        marker = self.spark.createDataFrame([(epoch, merged, folder)], "epoch long, merged boolean, folder string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/markers/{uuid.uuid4().hex}")
+
+    def read(self, part: str) -> DataFrame:
+        paths = [f"{self.root}/{folder}/{part}" for folder in self.completed()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[part])
+        return self.spark.read.schema(self.schemas[part]).parquet(*paths)
 
 
 class LatestRowSink:
@@ -130,31 +94,19 @@ class LatestRowSink:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType,
-                 version: str = "version", buckets: int = 64):
-        self.table = BucketedTable(spark, f"{path}/table", key, schema, buckets)
-        self.stage_root = f"{path}/_stage"
-        self.version = version
+                 version: str = "version", merge_after: int = MERGE_AFTER):
+        self.changes = ChangeFolders(spark, path, {"rows": schema})
+        self.key, self.version, self.merge_after = list(key), version, merge_after
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.table.spark
-        stage = EpochStage(spark, self.stage_root, epoch)
-        if not stage.complete():
-            # The batch is used twice (bucket list, merge); keep it rather than re-reading its files.
-            incoming = self.table.with_bucket(batch.select(*self.table.schema.fieldNames())).persist()
-            try:
-                touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-                if not touched:
-                    return
-                merged = latest_by_key(self.table.read(touched).unionByName(incoming),
-                                       self.table.key + [BUCKET], self.version)
-                merged.write.mode("errorifexists").parquet(stage.part("table"))
-            finally:
-                incoming.unpersist()
-            stage.mark_complete()
-        self.table.replace_buckets(spark.read.parquet(stage.part("table")))
+        if self.changes.has(epoch):
+            return
+        self.changes.add(epoch, {"rows": latest_by_key(batch, self.key, self.version)})
+        if len(self.changes.completed()) > self.merge_after:
+            self.changes.add(epoch, {"rows": self.result()}, merged=True)
 
     def result(self) -> DataFrame:
-        return self.table.rows()
+        return latest_by_key(self.changes.read("rows"), self.key, self.version)
 
 
 class RetractingAggregateSink:
@@ -163,8 +115,7 @@ class RetractingAggregateSink:
     Each key's current row contributes to one group of the aggregate. When a
     newer version of a key arrives, its old contribution is withdrawn and the
     new one added, so the aggregate always equals the batch aggregation over
-    current rows. Groups left without contributing rows are kept as
-    tombstones (count 0) and hidden from ``result``.
+    current rows. Groups left without contributing rows disappear.
 
     ``contribute(rows)`` maps current rows to ``group_key + measures + [count]``
     columns, one row per contributing input row (rows it filters out
@@ -173,65 +124,35 @@ class RetractingAggregateSink:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], row_schema: T.StructType,
                  contribute: Callable[[DataFrame], DataFrame], group_key: Sequence[str],
-                 result_schema: T.StructType, count_col: str, version: str = "version",
-                 buckets: int = 64):
-        self.state = BucketedTable(spark, f"{path}/state", key, row_schema, buckets)
-        self.result_table = BucketedTable(spark, f"{path}/result", group_key, result_schema, buckets)
-        self.stage_root = f"{path}/_stage"
-        self.contribute, self.group_key, self.count_col, self.version = contribute, list(group_key), count_col, version
-        self.measures = [f.name for f in result_schema.fields if f.name not in self.group_key]
+                 result_schema: T.StructType, count_col: str, version: str = "version", merge_after: int = MERGE_AFTER):
+        self.changes = ChangeFolders(spark, path, {"rows": row_schema, "sums": result_schema})
+        self.key, self.version, self.merge_after = list(key), version, merge_after
+        self.contribute, self.group_key, self.count_col = contribute, list(group_key), count_col
+        self.measures = [f for f in result_schema.fields if f.name not in self.group_key]
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.group_key).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in self.measures])
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
-        c = self.contribute(rows)
-        return c.select(*self.group_key, *[(F.col(m) * F.lit(sign)).cast(self.result_table.schema[m].dataType)
-                                           .alias(m) for m in self.measures])
+        return self.contribute(rows).select(*self.group_key, *[(F.col(f.name) * sign).cast(f.dataType).alias(f.name) for f in self.measures])
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.state.spark
-        stage = EpochStage(spark, self.stage_root, epoch)
-        if not stage.complete():
-            key = self.state.key
-            # The batch is used several times; keep it rather than re-reading its files.
-            incoming = self.state.with_bucket(
-                latest_by_key(batch.select(*self.state.schema.fieldNames()), key, self.version)).persist()
-            try:
-                if not self._stage(incoming, stage):
-                    return
-            finally:
-                incoming.unpersist()
-            stage.mark_complete()
-        self.state.replace_buckets(spark.read.parquet(stage.part("state")))
-        if path_exists(spark, stage.part("result")):
-            self.result_table.replace_buckets(spark.read.parquet(stage.part("result")))
-
-    def _stage(self, incoming: DataFrame, stage: EpochStage) -> bool:
-        """Write the touched state and result buckets of one batch; False for an empty batch."""
-        spark, key = self.state.spark, self.state.key
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return False
-        before = self.state.read(touched)
-        merged = latest_by_key(before.unionByName(incoming), key + [BUCKET], self.version)
-        merged.write.mode("errorifexists").parquet(stage.part("state"))
-        merged = spark.read.parquet(stage.part("state"))
-        # Keys whose current row changed: withdraw the old row, add the new one.
-        joined = before.alias("b").join(merged.alias("m"), key, "full")
-        changed = joined.where(~F.col("b." + self.version).eqNullSafe(F.col("m." + self.version)))
-        others = [c for c in self.state.schema.fieldNames() if c not in key]
-        old_rows = changed.where(F.col("b." + self.version).isNotNull()).select(
-            *[F.col(k) for k in key], *[F.col("b." + c) for c in others])
-        new_rows = changed.where(F.col("m." + self.version).isNotNull()).select(
-            *[F.col(k) for k in key], *[F.col("m." + c) for c in others])
-        delta = (self._signed(new_rows, 1).unionByName(self._signed(old_rows, -1))
-                 .groupBy(*self.group_key).agg(*[F.sum(m).alias(m) for m in self.measures]))
-        delta = self.result_table.with_bucket(delta)
-        groups = [r[0] for r in delta.select(BUCKET).distinct().collect()]
-        current = self.result_table.read(groups)
-        updated = (current.unionByName(delta)
-                   .groupBy(*self.group_key, BUCKET)
-                   .agg(*[F.sum(m).cast(self.result_table.schema[m].dataType).alias(m) for m in self.measures]))
-        updated.write.mode("errorifexists").parquet(stage.part("result"))
-        return True
+        if self.changes.has(epoch):
+            return
+        # The batch is used several times; keep it rather than re-reading its files.
+        incoming = latest_by_key(batch, self.key, self.version).persist()
+        try:
+            same_key = [F.col(f"i.{k}").eqNullSafe(F.col(f"b.{k}")) for k in self.key]
+            known = latest_by_key(self.changes.read("rows").alias("b").join(incoming.alias("i"), same_key, "left_semi"), self.key, self.version)
+            both = incoming.alias("i").join(known.alias("b"), same_key, "left")
+            newer = both.where(F.col(f"b.{self.version}").isNull() | (F.col(f"i.{self.version}") > F.col(f"b.{self.version}")))
+            new, old = newer.select("i.*"), newer.where(F.col(f"b.{self.version}").isNotNull()).select("b.*")
+            self.changes.add(epoch, {"rows": new, "sums": self._summed(self._signed(new, 1).unionByName(self._signed(old, -1)))})
+        finally:
+            incoming.unpersist()
+        if len(self.changes.completed()) > self.merge_after:
+            rows = latest_by_key(self.changes.read("rows"), self.key, self.version)
+            self.changes.add(epoch, {"rows": rows, "sums": self.result()}, merged=True)
 
     def result(self) -> DataFrame:
-        return self.result_table.rows().where(F.col(self.count_col) != 0)
+        return self._summed(self.changes.read("sums")).where(F.col(self.count_col) != 0)

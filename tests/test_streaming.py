@@ -46,11 +46,11 @@ def test_stream_survives_restart_and_any_order(spark, name):
 
     def run():
         if name == "daily_orders":
-            q, sink = SJ.start_daily_orders(spark, landing, work, buckets=8, max_files=2)
+            q, sink = SJ.start_daily_orders(spark, landing, work, max_files=2)
         elif name == "current_orders":
-            q, sink = SJ.start_current_orders(spark, landing, work, buckets=8, max_files=2)
+            q, sink = SJ.start_current_orders(spark, landing, work, max_files=2)
         else:
-            q, sink = SJ.start_monthly_commission(spark, landing, work, RUN_DATE, buckets=8, max_files=2)
+            q, sink = SJ.start_monthly_commission(spark, landing, work, RUN_DATE, max_files=2)
         q.awaitTermination()
         return sink
 
@@ -69,7 +69,7 @@ def test_replayed_epoch_changes_nothing(spark):
     work = tempfile.mkdtemp(prefix="work-")
     sink = SJ.RetractingAggregateSink(
         spark, f"{work}/sink", ["project", "entity_id"], SJ.ORDER_STATE, SJ.daily_order_contribution,
-        ["store_name", "date", "source_medium"], SJ.DAILY_ORDERS, count_col="orders", buckets=4)
+        ["store_name", "date", "source_medium"], SJ.DAILY_ORDERS, count_col="orders")
     rows = spark.read.parquet(os.path.join(data_dir, "shop_orders.parquet")).select(*SJ.ORDER_STATE_COLUMNS)
     first, second = rows.randomSplit([0.5, 0.5], seed=7)
     sink(first, 0)
@@ -108,13 +108,13 @@ def test_random_arrival_converges_to_batch_result(spark, seed):
     cuts = sorted(rnd.sample(range(1, len(rows)), 3))
     batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
     work = tempfile.mkdtemp(prefix="random-")
-    latest = LatestRowSink(spark, f"{work}/latest", ["id"], schema, buckets=4)
+    latest = LatestRowSink(spark, f"{work}/latest", ["id"], schema)
     totals_schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("amount", T.LongType()),
                                   T.StructField("n", T.LongType())])
     totals = RetractingAggregateSink(
         spark, f"{work}/totals", ["id"], schema,
         lambda df: df.where(F.col("amount") >= 0).select("label", "amount", F.lit(1).cast("long").alias("n")),
-        ["label"], totals_schema, count_col="n", buckets=4)
+        ["label"], totals_schema, count_col="n")
     for epoch, batch in enumerate(batches):
         df = spark.createDataFrame(batch, schema)
         latest(df, epoch)
@@ -128,19 +128,54 @@ def test_random_arrival_converges_to_batch_result(spark, seed):
     assert {r.label: (r.amount, r.n) for r in totals.result().collect()} == want
 
 
-def test_a_stop_while_the_marker_is_written_is_survived(spark):
-    import os
-    import tempfile
+def _orders_sink(spark, work, **options):
+    return SJ.LatestRowSink(spark, work, ["project", "entity_id"], SJ.ORDER_STATE, **options)
+
+
+def _total_size(folder):
+    return sum(os.path.getsize(os.path.join(root, f)) for root, _, files in os.walk(folder) for f in files)
+
+
+def test_a_stop_while_rows_or_marker_are_written_is_survived(spark, monkeypatch):
+    orders = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "shop_orders.parquet")).select(*SJ.ORDER_STATE_COLUMNS)
+    work = tempfile.mkdtemp(prefix="stage-")
+    sink = _orders_sink(spark, work)
+    sink(orders.where("entity_id % 2 = 0"), 0)
+    before = sink.result().count()
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        def stop(*_, **__):
+            raise InterruptedError
 
-    from shopmarts.streaming.upsert import DONE_MARKER, EpochStage
+        patched.setattr(spark, "createDataFrame", stop)  # the rows are written, the marker isn't
+        sink(orders, 1)
+    os.makedirs(f"{work}/markers/unfinished/_temporary/0")  # what an interrupted write of the marker leaves behind
+    assert sink.result().count() == before
+    _orders_sink(spark, work)(orders, 1)
+    assert_same_rows(sink.result().select("project", "entity_id", "version"),
+                     "SELECT project, entity_id, max(version) AS version FROM shop_orders GROUP BY ALL", scale_dir("sf0.001"))
 
-    root = tempfile.mkdtemp(prefix="stage-")
-    stopped = EpochStage(spark, root, 3)
-    os.makedirs(f"{root}/epoch=3/{DONE_MARKER}/{stopped.attempt}/_temporary/0")  # what an interrupted write leaves behind
-    again = EpochStage(spark, root, 3)
-    assert not again.complete()
-    again.mark_complete()
-    assert EpochStage(spark, root, 3).complete() and EpochStage(spark, root, 3).attempt == again.attempt
+
+def test_a_small_batch_on_a_large_result_writes_little(spark, tmp_path):
+    orders = spark.read.parquet(os.path.join(scale_dir("sf0.1"), "shop_orders.parquet")).select(*SJ.ORDER_STATE_COLUMNS)
+    totals = SJ.RetractingAggregateSink(spark, f"{tmp_path}/totals", ["project", "entity_id"], SJ.ORDER_STATE, SJ.daily_order_contribution,
+                                        ["store_name", "date", "source_medium"], SJ.DAILY_ORDERS, count_col="orders")
+    for name, sink in (("latest", _orders_sink(spark, f"{tmp_path}/latest")), ("totals", totals)):
+        sink(orders, 0)
+        whole = _total_size(tmp_path / name)
+        sink(orders.where("entity_id % 5000 = 7"), 1)
+        assert _total_size(tmp_path / name) - whole < whole / 20
+
+
+def test_merged_batches_give_the_same_result(spark, tmp_path):
+    data_dir = scale_dir("sf0.001")
+    orders = spark.read.parquet(os.path.join(data_dir, "shop_orders.parquet")).select(*SJ.ORDER_STATE_COLUMNS)
+    sink = SJ.RetractingAggregateSink(spark, str(tmp_path), ["project", "entity_id"], SJ.ORDER_STATE, SJ.daily_order_contribution,
+                                      ["store_name", "date", "source_medium"], SJ.DAILY_ORDERS, count_col="orders", merge_after=2)
+    for epoch, batch in enumerate(orders.randomSplit([1.0] * 5, seed=2)):
+        sink(batch, epoch)
+        sink(batch, epoch)
+        assert len(sink.changes.completed()) <= 2
+    assert_same_rows(sink.result(), reference_sql("daily_orders"), data_dir)
 
 
 def test_a_stream_refuses_another_run_date(spark):
@@ -160,6 +195,6 @@ def test_a_backlog_is_taken_in_portions(spark, tmp_path, monkeypatch):
     landing = str(tmp_path / "orders")
     spark.read.parquet(f"{scale_dir('sf0.001')}/shop_orders.parquet").repartition(3).write.parquet(landing)
     monkeypatch.setattr(SJ, "BATCH_BYTES", 1)  # a batch takes one file at least
-    query, _ = SJ.start_current_orders(spark, landing, str(tmp_path / "work"), buckets=2)
+    query, _ = SJ.start_current_orders(spark, landing, str(tmp_path / "work"))
     query.awaitTermination()
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 3
