@@ -9,9 +9,12 @@ A corpus has no single suffix array here. Its texts are compared where copies ca
    Where they are equal at two places, everything in them is repeated. Of the others, only those go on
    that share one of a few longer stretches around the anchor, as any repeated window holds one of
    these. They are gathered as text.
-3. For these, each part sorts all suffixes and finds, for every position, the longest match that
+3. For these, each part sorts the suffixes and finds, for every position, the longest match that
    begins earlier and the longest that begins later: the better of the two neighbours in suffix
    order that have a smaller (or a greater) position. Matches of ``length`` bytes are repeats.
+4. An anchor of a passage that very many texts hold would bring all of them to one part. Around such
+   anchors every window is hashed instead. Each block of a task compares its own and passes on one of
+   equal windows, so that the parts see few, however common the passage is.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,8 @@ LENGTH = 200
 ANCHOR = 64
 BLOCK_ANCHORS = 500_000
 BLOCK_SURROUNDINGS = 150
+COMMON = 1_000  # different surroundings of one anchor
+BLOCK_WINDOWS = 1_000_000
 STRETCHES = 4
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
@@ -86,7 +92,8 @@ def repeated_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
     once: rows that share a key have them too, and so have several equal anchors in a short text. Kinds:
     0 if no other surroundings are equal, but a repeated window can lie inside; 1 if some are equal and
     come earlier; 2 if this is the first of equal ones and stands for them in the comparison with
-    others; 3 if it is the first and there is nothing to compare.
+    others; 3 if it is the first and there is nothing to compare. Around common anchors, 4 and 5 stand
+    for 0 and 2.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +134,10 @@ def repeated_anchors(texts: DataFrame, length: int, parts: int) -> DataFrame:
             _, at, n = np.unique(code, return_inverse=True, return_counts=True)
             inside[lone] |= (n[at] > 1) & (stretches[lone, i] > 0)
         kinds = np.where(follows, 1, np.where(leads, np.where(inside, 2, 3), 0)).astype(np.int8)
+        _, at = np.unique(hashes, return_inverse=True)
+        open_ = inside & ((kinds == 0) | (kinds == 2))
+        common = np.bincount(at, weights=open_)[at] > COMMON if len(at) else open_
+        kinds[open_ & common] = np.where(kinds[open_ & common] == 0, 4, 5)
         useful = (kinds > 0) | inside
         keys, starts, ends, hashes, kinds = (x[useful] for x in (keys, starts, ends, hashes, kinds))
         return pa.Table.from_batches([dealt(np.abs(keys % parts), keys=keys, starts=starts, ends=ends, hashes=hashes, kinds=kinds)])
@@ -188,10 +199,54 @@ def factor_matches(order: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.
     return np.append(False, same)[:len(order)], np.append(same, False)[:len(order)]
 
 
-def surroundings(texts: DataFrame, spans: DataFrame, parts: int) -> DataFrame:
-    """The text around anchors whose surroundings differ: part (by anchor), anchor (its hash), key, start, around."""
+def runs(text: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of the stretches that windows at these places cover together."""
+    order = np.lexsort((place, text))
+    text, place = text[order], place[order]
+    first = np.append(True, (text[1:] != text[:-1]) | (place[1:] > place[:-1] + 1))[:len(text)]
+    return text[first], place[first], place[np.append(first[1:], True)[:len(text)]] + length
+
+
+def equal_windows(hashes: np.ndarray, text: np.ndarray, place: np.ndarray, keep_first: bool) -> tuple[np.ndarray, ...]:
+    """The windows sorted by hash and place, without repetitions, and whether each is the first of its hash and is a repeat."""
+    order = np.lexsort((place, text, hashes))
+    hashes, text, place = hashes[order], text[order], place[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]) | (place[1:] != place[:-1]))[:len(hashes)]
+    hashes, text, place = hashes[new], text[new], place[new]
+    earlier, later = factor_matches(place, hashes)
+    return hashes, text, place, ~earlier, earlier if keep_first else earlier | later
+
+
+SURROUNDINGS = "part int, anchor long, key long, start long, around binary, hashes binary, keys binary, starts binary, ends binary"
+
+
+def surroundings(texts: DataFrame, spans: DataFrame, length: int, keep_first: bool, parts: int) -> DataFrame:
+    """What is left to compare, dealt to parts, in three kinds of rows.
+
+    The text around an anchor: anchor (its hash), key, start, around. Windows around common anchors, one
+    for each hash in a block of them: hashes, keys, starts. Repeats that their block has found already:
+    keys, starts, ends.
+    """
+    names = [c.split()[0] for c in SURROUNDINGS.split(", ")]
+    schema = pa.schema([("part", pa.int32()), *[(c, pa.int64()) for c in names[1:4]], *[(c, pa.binary()) for c in names[4:]]])
+
+    def batch(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        n = len(columns["part"])
+        return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+    def named(packed: pa.RecordBatch) -> pa.RecordBatch:
+        return batch(dict(zip(packed.schema.names, packed.columns, strict=True)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+
+        def block() -> Iterator[pa.RecordBatch]:
+            hashes, text, place, first, hit = equal_windows(*(np.concatenate(x) for x in zip(*held, strict=True)), keep_first)
+            held.clear()
+            yield named(dealt((hashes[first] % np.uint64(parts)).astype(np.int64), hashes=hashes[first], keys=text[first], starts=place[first]))
+            text, start, end = runs(text[hit], place[hit], length)
+            yield named(dealt(np.abs(text % parts), keys=text, starts=start, ends=end))
+
         for piece in pieces(batches):
             rows = []
             for text, key, *packed in zip(*(piece.column(c) for c in ("text", "key", "starts", "ends", "hashes", "kinds")), strict=True):
@@ -199,11 +254,24 @@ def surroundings(texts: DataFrame, spans: DataFrame, parts: int) -> DataFrame:
                 raw = text.as_buffer()
                 for i in np.flatnonzero((kinds == 0) | (kinds == 2)):
                     rows.append((int(hashes[i] % np.uint64(parts)), int(hashes[i].view(np.int64)), key.as_py(), int(starts[i]), raw[int(starts[i]):int(ends[i])].to_pybytes()))
+                if (kinds >= 4).any():
+                    place = np.unique(np.concatenate([np.arange(a, b - length + 1) for a, b in zip(starts[kinds >= 4], ends[kinds >= 4], strict=True)]))
+                    held.append((window_hashes(np.frombuffer(raw, np.uint8), place, length), np.full(len(place), key.as_py()), place))
+                    if sum(len(h[0]) for h in held) > BLOCK_WINDOWS:
+                        yield from block()
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                                                 ["part", "anchor", "key", "start", "around"])
+                yield batch(dict(zip(names[:5], map(pa.array, zip(*rows, strict=True)), strict=True)))
+        if held:
+            yield from block()
 
-    return texts.join(spans, "key").mapInArrow(cut, "part int, anchor long, key long, start long, around binary")
+    return texts.join(spans, "key").mapInArrow(cut, SURROUNDINGS)
+
+
+def window_hashes(data: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each window of the text that begins at one of the places."""
+    run = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUES[data] * powers(len(data)), out=run[1:])
+    return mix((run[place + length] - run[place]) * powers(len(data) + 1, inverse=True)[place])
 
 
 def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> DataFrame:
@@ -227,16 +295,19 @@ def matched(around: DataFrame, length: int, keep_first: bool, parts: int) -> Dat
         return text[hit], place[hit]
 
     def search(group: pa.Table) -> pa.Table:
-        group = group.sort_by("anchor")
-        anchor = group.column("anchor").to_numpy()
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        cuts = [*starts[np.unique(np.searchsorted(starts, np.arange(0, len(anchor), BLOCK_SURROUNDINGS)).clip(max=len(starts) - 1))].tolist(), len(anchor)]
-        text, place = (np.concatenate(x) for x in zip(*(compare(group.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-        by_text = np.lexsort((place, text))
-        text, place = text[by_text], place[by_text]
-        first = np.append(True, (text[1:] != text[:-1]) | (place[1:] > place[:-1] + 1))[:len(text)]
-        last = np.append(first[1:], True)[:len(text)]
-        return pa.Table.from_batches([dealt(np.abs(text[first] % parts), keys=text[first], starts=place[first], ends=place[last] + length)])
+        found = group.filter(pc.field("ends").is_valid())
+        spans = [tuple(concat(found.column(c), np.int64) for c in ("keys", "starts", "ends"))]
+        windows = group.filter(pc.field("hashes").is_valid())
+        _, text, place, _, hit = equal_windows(concat(windows.column("hashes"), np.uint64), *(concat(windows.column(c), np.int64) for c in ("keys", "starts")), keep_first)
+        spans.append(runs(text[hit], place[hit], length))
+        group = group.filter(pc.field("anchor").is_valid()).sort_by("anchor")
+        if group.num_rows:
+            anchor = group.column("anchor").to_numpy()
+            starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            cuts = [*starts[np.unique(np.searchsorted(starts, np.arange(0, len(anchor), BLOCK_SURROUNDINGS)).clip(max=len(starts) - 1))].tolist(), len(anchor)]
+            spans += [runs(*compare(group.slice(a, b - a)), length) for a, b in zip(cuts, cuts[1:], strict=False)]
+        keys, starts, ends = (np.concatenate(x) for x in zip(*spans, strict=True))
+        return pa.Table.from_batches([dealt(np.abs(keys % parts), keys=keys, starts=starts, ends=ends)])
 
     return around.groupBy("part").applyInArrow(search, "part int, keys binary, starts binary, ends binary")
 
@@ -251,12 +322,12 @@ def repeated_spans(texts: DataFrame, length: int, keep_first: bool) -> DataFrame
             spans = []
             for starts, ends, kinds in zip(*(batch.column(c) for c in ("starts", "ends", "kinds")), strict=True):
                 kinds = np.frombuffer(kinds.as_buffer(), np.int8)
-                equal = kinds == 1 if keep_first else kinds > 0
+                equal = kinds == 1 if keep_first else (kinds > 0) & (kinds != 4)
                 spans.append([np.frombuffer(x.as_buffer(), np.int64)[equal].tobytes() for x in (starts, ends)])
             yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array([s[i] for s in spans], pa.binary()) for i in (0, 1))], ["key", "starts", "ends"])
 
     kind = "key long, starts binary, ends binary"
-    inner = spans_by_text(matched(surroundings(texts, found, parts), length, keep_first, parts))
+    inner = spans_by_text(matched(surroundings(texts, found, length, keep_first, parts), length, keep_first, parts))
     return found.select("key", "starts", "ends", "kinds").mapInArrow(whole, kind).union(inner).groupBy("key").agg(
         F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
 

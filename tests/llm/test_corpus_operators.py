@@ -81,8 +81,10 @@ def test_repeated_passages_equal_all_windows(documents, nothing):
     assert repeated_passages.passage_removal(nothing).count() == 0
 
 
-def test_short_texts_with_inner_repeats_equal_all_windows(spark):  # noqa: F811
+@pytest.mark.parametrize("common", [1_000, 0, 1])
+def test_short_texts_with_inner_repeats_equal_all_windows(spark, monkeypatch, common):  # noqa: F811
     """Texts a little longer than the window, in which shorter strings repeat, some of them as copies or equal rows."""
+    monkeypatch.setattr(repeated_passages, "COMMON", common)  # all, no or some anchors count as common
     rng = random.Random(8)
     letters = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
     texts = []
@@ -109,7 +111,9 @@ def test_cuts_spare_whole_characters_and_clashing_columns(spark):  # noqa: F811
     assert repeated_passages.without_repeats(docs).columns == ["doc_id", "text", "n_chars", "a column", "removed", "kept"]
 
 
-def test_keeping_the_first_copy_leaves_every_window_once(documents):
+@pytest.mark.parametrize("common", [1_000, 0])
+def test_keeping_the_first_copy_leaves_every_window_once(documents, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     kept = repeated_passages.without_repeats(documents)
     assert kept.columns[:6] == documents.columns
     found = [bytes(r["kept"]) for r in kept.select("kept").collect()]
