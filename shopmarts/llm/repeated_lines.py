@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm.corpus import table
+from shopmarts.llm.corpus import saved, table
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -38,6 +38,7 @@ def common_lines(rows: DataFrame, min_chars: int, min_documents: int) -> DataFra
     # Pairs of line and document are made distinct first, so that a line in all documents is counted by many tasks.
     common = (lines.select("hash", "other_hash", "doc_id").distinct().groupBy("hash", "other_hash")
               .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("keeper")).where(F.col("documents") >= min_documents))
+    common = saved(common, "repeated-lines")  # read again, its size is known: a small one is broadcast, else hot lines can be split
     return (lines.join(common, ["hash", "other_hash"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy("row_key").agg(F.collect_set("position").alias("positions")))
 
