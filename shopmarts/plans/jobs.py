@@ -14,6 +14,9 @@ from shopmarts.plans import chains as ch
 from shopmarts.plans import ledger_jobs as lg
 from shopmarts.plans import models as ml
 from shopmarts.plans import marketing_jobs as mk
+from shopmarts.plans import ledger_changes as lc
+from shopmarts.plans import mart_changes as mc
+from shopmarts.plans import order_profit as op
 from shopmarts.plans import order_reports as orp
 from shopmarts.plans import quality as qa
 from shopmarts.plans import reports as rp
@@ -79,6 +82,11 @@ JOBS: dict[str, Job] = {
     "customer_cohorts": orp.customer_cohorts,
     "commission_audit": orp.commission_audit,
     "products_bought_together": orp.products_bought_together,
+    "order_profit": op.order_profit,
+    "promotion_results": op.promotion_results,
+    "refund_provision": op.refund_provision,
+    "refresh_ledger_by_month": lc.refresh_ledger_by_month,
+    "refresh_mart_by_day": mc.refresh_mart_by_day,
     "validate_sources": qa.validate_sources,
     "related_order_chains": ch.related_order_chains,
     "return_risk_model": ml.return_risk_model,
