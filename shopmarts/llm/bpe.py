@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.llm.batches import pieces
-from shopmarts.llm.corpus import table
+from shopmarts.llm.corpus import saved, table
 
 CACHED_WORDS = 300_000
 SHORT_WORD = 40  # bytes; longer words are rare and merged one by one
@@ -327,7 +327,14 @@ def frequent_words(documents: DataFrame, size: int = 50_000, at_once: int = 300_
         yield batch()
 
     counts = documents.select("text").mapInArrow(count, "word string, n long").where(F.length("word") <= 64)
-    return [r["word"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = saved(counts.groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
+    # How many words there are of each frequency tells from which one on they are enough, so that only these come here.
+    bar, words = 0, 0
+    for n, of_n in counts.groupBy("n").count().orderBy(F.desc("n")).limit(size).collect():
+        bar, words = n, words + of_n
+        if words >= size:
+            break
+    return [r["word"] for r in counts.where(F.col("n") >= bar).orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 def encoded(documents: DataFrame, vocabulary: Vocabulary, lexicon: bytes, digests: bool = False) -> DataFrame:

@@ -200,6 +200,12 @@ def test_words_around_the_length_bound_equal_the_library(spark):  # noqa: F811
             assert np.frombuffer(r["ids"], "<u4").tolist() == other.encode(texts[r["doc_id"]], add_special_tokens=False).ids
 
 
+def test_the_most_frequent_words_come_with_ties_in_order(spark):  # noqa: F811
+    text = " ".join(f"{w} " * n for w, n in (("d", 3), ("b", 5), ("c", 3), ("a", 3), ("e", 1)))
+    docs = spark.createDataFrame([(text,), (None,)], "text string")
+    assert [bpe.frequent_words(docs, size) for size in (0, 1, 3, 9)] == [[], ["b"], ["b", "a", "c"], ["b", "a", "c", "d", "e"]]
+
+
 def test_nearest_equals_all_products(spark):  # noqa: F811
     rng = np.random.default_rng(3)
     vectors = rng.integers(-20, 20, (400, 6))
