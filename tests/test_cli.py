@@ -24,11 +24,10 @@ def test_stream_once_from_a_landing_folder(spark):
     import shutil
     import tempfile
 
-    from shopmarts.streaming.upsert import BucketedTable
     from shopmarts.streaming import jobs as SJ
 
     landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="work-")
     shutil.copy(os.path.join(scale_dir("sf0.001"), "ad_spend.parquet"), os.path.join(landing, "load-1.parquet"))
-    assert main(["stream", "reported_spend", landing, "--work", work, "--once", "--buckets", "4"]) == 0
-    table = BucketedTable(spark, f"{work}/sink/table", ["feed", "store_name", "date"], SJ.S.AD_SPEND, 4)
-    assert table.rows().count() == SJ.stream_reported_spend(spark, scale_dir("sf0.001")).count()
+    assert main(["stream", "reported_spend", landing, "--work", work, "--once"]) == 0
+    sink = SJ.LatestRowSink(spark, f"{work}/sink", ["feed", "store_name", "date"], SJ.S.AD_SPEND)
+    assert sink.result().count() == SJ.stream_reported_spend(spark, scale_dir("sf0.001")).count()
