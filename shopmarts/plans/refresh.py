@@ -124,8 +124,11 @@ def _write(rows: DataFrame, location: str, partition_by: Sequence[str], sort_by:
     """Write to a new folder.
 
     Rows of a partition are brought together, so that it has few files; adaptive execution splits one
-    that is too much for a task.
+    that is too much for a task. NULL and empty text share a partition. Making them equal before the
+    rows are moved saves Spark from copying every sorted row to do so.
     """
+    texts = [f.name for f in rows.schema.fields if f.name in partition_by and isinstance(f.dataType, T.StringType)]
+    rows = rows.withColumns({n: F.coalesce(n, F.lit("")) for n in texts}) if texts else rows
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by or partition_by:

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopmarts.operators.ledger import LEDGER_KEY, LEDGER_SCHEMA
 from shopmarts.plans import jobs, ledger_jobs, marketing_jobs, marts, quality, refresh, reports
@@ -75,6 +76,22 @@ def test_truncate_partitioned_table_and_required_columns(spark):
         refresh.insert_select(rows.withColumn("project", F.lit(None).cast("string")), "ledger_q", LEDGER_SCHEMA)
 
 
+def test_a_missing_value_is_reported_with_its_column(spark):
+    schema = T.StructType([T.StructField("a", T.LongType(), False), T.StructField("b", T.StringType()), T.StructField("c", T.StringType(), False)])
+    rows = spark.createDataFrame([(1, None, "x")], "a long, b string, c string")
+    assert [tuple(r) for r in refresh.conform(rows, schema).collect()] == [(1, None, "x")]
+    for column in ("a", "c"):
+        broken = rows.withColumn(column, F.when(F.col("a") > 1, F.col(column)))
+        with pytest.raises(Exception, match=f"NULL in required column {column}"):
+            refresh.conform(broken, schema).collect()
+
+
+def test_null_and_empty_text_share_a_partition(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, "a")], "id long, month string")
+    refresh.full_refresh(spark, rows, "blanks", rows.schema, tempfile.mkdtemp(prefix="publish-"), partition_by=["month"])
+    assert {(r.id, r.month) for r in spark.table("blanks").collect()} == {(1, None), (2, None), (3, "a")}
+
+
 def test_partitions_may_come_and_go_between_refreshes(spark):
     root = tempfile.mkdtemp(prefix="publish-")
     schema = spark.range(1).selectExpr("id", "'a' AS month").schema
